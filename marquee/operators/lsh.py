@@ -86,9 +86,10 @@ def _grid(queries: DataFrame, index: DataFrame) -> tuple[int, int]:
 
 
 def _spread(queries: DataFrame, index: DataFrame, buckets: int, blocks: int):
-    q = queries.withColumn("_qb", F.pmod(F.xxhash64("qid"), F.lit(buckets)))
+    # both keys are ints on both sides, so the two sides hash alike
+    q = queries.withColumn("_qb", F.pmod(F.xxhash64("qid"), F.lit(buckets)).cast("int"))
     q = q.withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    i = index.withColumn("_ib", F.pmod(F.xxhash64("nid"), F.lit(blocks)))
+    i = index.withColumn("_ib", F.pmod(F.xxhash64("nid"), F.lit(blocks)).cast("int"))
     i = i.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return q.groupBy("_qb", "_ib"), i.groupBy("_qb", "_ib")
 
