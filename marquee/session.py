@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the checkpoint folder and continue from the saved copy.
+
+    The frame is cached while it is written, so it is computed once; the
+    saved copy survives executor loss and keeps the physical partitioning.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
