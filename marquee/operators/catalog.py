@@ -92,3 +92,64 @@ def fetch_frontier(
     ids = titles.select("item_id").distinct()
     todo = ids.join(details.select("item_id"), "item_id", "left_anti")
     return todo.select("item_id", F.concat(F.lit(base_url), F.col("item_id").cast("string")).alias("url"))
+
+
+PAGE_FIELDS_SCHEMA = "item_id bigint, fetched_at timestamp, alt_title array<string>, aired array<string>, image_url string"
+
+
+def page_details(pages: DataFrame) -> DataFrame:
+    """Alternative title, airing text and cover image parsed from each page.
+
+    Pages are parsed inside the tasks that hold them, one Arrow batch at a
+    time (``mapInPandas``); only the three small fields leave the task.
+    """
+    from marquee.functions.html_fields import page_fields
+
+    def parse_batches(batches):
+        import pandas as pd
+
+        for batch in batches:
+            fields = [page_fields(h) for h in batch["html"]]
+            yield pd.DataFrame({
+                "item_id": batch["item_id"],
+                "fetched_at": batch["fetched_at"],
+                "alt_title": [f[0] for f in fields],
+                "aired": [f[1] for f in fields],
+                "image_url": [f[2] for f in fields],
+            })
+
+    return pages.select("item_id", "fetched_at", "html").mapInPandas(parse_batches, PAGE_FIELDS_SCHEMA)
+
+
+def details_history(details: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Crawled details followed by newly parsed pages.
+
+    ``_ord`` orders the history: old rows by file order, then parsed rows
+    after all of them, in fetch order, ties by id.
+    """
+    fresh = parsed.select(
+        "item_id", "alt_title", "aired", "image_url",
+        F.struct(F.lit(1).alias("src"), F.col("fetched_at").alias("at"), F.col("item_id").alias("n")).alias("_ord"),
+    )
+    old = details.select(
+        "item_id", "alt_title", "aired", "image_url",
+        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"), F.col("row_ord").alias("n")).alias("_ord"),
+    )
+    return old.unionByName(fresh)
+
+
+def enrich(titles: DataFrame, details: DataFrame, pages: DataFrame) -> DataFrame:
+    """Catalog merged with current details after appending parsed pages.
+
+    Pages with a status other than 200 are skipped.
+    """
+    parsed = page_details(pages.where(F.col("status") == 200))
+    history = details_history(details, parsed)
+    packed = F.struct("alt_title", "aired", "image_url")
+    latest = history.groupBy("item_id").agg(F.max_by(packed, F.col("_ord")).alias("_d")).select(
+        "item_id", "_d.alt_title", "_d.aired", "_d.image_url"
+    )
+    current = latest_rows(titles, [c for c in CATALOG_COLUMNS if c != "item_id"])
+    return current.join(latest, "item_id", "left").select(
+        *CATALOG_COLUMNS, "first_ord", "alt_title", "aired", "image_url"
+    )
