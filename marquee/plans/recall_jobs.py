@@ -75,3 +75,26 @@ q AS (
 SELECT q.query_id, CAST(rk.r - q.s + 1 AS INT) AS pos, rk.item_id
 FROM q JOIN rk ON rk.r >= q.s AND rk.r < q.s + q.m
 """
+
+
+def _sample_sql(salt: str, pool_sql: str) -> str:
+    return f"""
+WITH pool AS ({pool_sql}),
+p AS (SELECT count(*) AS p FROM pool),
+q AS (SELECT query_id FROM rec_requests WHERE kind = 'recommend'),
+d AS (
+  SELECT q.query_id, t.j,
+         CAST(('0x' || substr(md5('42:{salt}:' || CAST(q.query_id AS VARCHAR) || ':' || CAST(t.j AS VARCHAR)), 1, 13))
+              AS BIGINT) % p.p AS x
+  FROM q, p, range(0, 2000) t(j)
+),
+f AS (SELECT query_id, x, min(j) AS j FROM d GROUP BY query_id, x),
+r AS (SELECT query_id, x, row_number() OVER (PARTITION BY query_id ORDER BY j) AS pos FROM f)
+SELECT r.query_id, CAST(r.pos AS INT) AS pos, pool.item_id
+FROM r CROSS JOIN p JOIN pool ON pool.pos = r.x + 1
+WHERE r.pos <= least(20, p.p)
+"""
+
+
+RECALL_HIGH_RATED_SQL = _sample_sql("high", HIGH_RATED_POOL_SQL)
+RECALL_POPULAR_SQL = _sample_sql("pop", POPULAR_POOL_SQL)
