@@ -104,6 +104,9 @@ def page_details(pages: DataFrame) -> DataFrame:
     time (``mapInPandas``); only the three small fields leave the task.
     """
     from marquee.functions.html_fields import page_fields
+    from marquee.session import ship_package
+
+    ship_package(pages.sparkSession)
 
     def parse_batches(batches):
         import pandas as pd

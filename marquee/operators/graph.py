@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marquee.functions.hashing import DEFAULT_SEED, seeded_hash
 from marquee.functions.ordering import exclusive_prefix_sum
 from marquee.operators import ratings
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, materialize
 
 WALKS = 25_000
 WALK_LENGTH = 10
@@ -85,8 +85,8 @@ def _bucketed(df: DataFrame, lo: str, hi: str, width: str) -> DataFrame:
 def walk_tables(transitions: DataFrame, entrances: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bucketed interval tables for the first step and for later steps."""
     # both inputs are read several times below; cut their lineage once
-    transitions = cut_lineage(transitions.select("src", "dst", "weight"))
-    entrances = cut_lineage(entrances.select("item_id", "degree"))
+    transitions = materialize(transitions.select("src", "dst", "weight"), "walk-transitions")
+    entrances = materialize(entrances.select("item_id", "degree"), "walk-entrances")
     nodes = entrances
     fan = transitions.groupBy("src").agg(F.count("*").alias("_fan"))
     nodes = nodes.join(fan, nodes.item_id == fan.src, "left").select(
@@ -133,10 +133,9 @@ def walk_paths(
     """
     spark = transitions.sparkSession
     first, later = walk_tables(transitions, entrances)
-    first = cut_lineage(first)
-    # partitioned by the join key and saved once, so no step reshuffles it
-    parts = spark.conf.get("spark.sql.shuffle.partitions")
-    later = cut_lineage(later)
+    # both are scanned once per step: save them once as Parquet tables
+    first = materialize(first, "walk-first")
+    later = materialize(later, "walk-later")
     walks = spark.range(count).withColumnRenamed("id", "walk_id")
     x0 = F.pmod(seeded_hash(F.lit("entry"), F.col("walk_id"), F.lit(0), seed=seed), F.col("total"))
     stats = first.select("total", "w0").limit(1)

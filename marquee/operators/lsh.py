@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from marquee.functions.hashing import DEFAULT_SEED, seeded_hash_value
+from marquee.session import materialize, ship_package
 
 CODE_BITS = 256
 WORD_BITS = 32
@@ -66,6 +67,7 @@ def signatures(emb: DataFrame, dim: int = 128, bits: int = CODE_BITS, seed: int
                id_col: str = "id", vector_col: str = "vector") -> DataFrame:
     """``id, sig``: the code of every non-null vector, one Arrow batch at a time."""
     planes = hyperplanes(dim, bits, seed)
+    ship_package(emb.sparkSession)
 
     @pandas_udf("array<bigint>")
     def encode(vectors: pd.Series) -> pd.Series:
@@ -77,6 +79,7 @@ def signatures(emb: DataFrame, dim: int = 128, bits: int = CODE_BITS, seed: int
 
 
 def _grid(queries: DataFrame, index: DataFrame) -> tuple[int, int]:
+    """Grid size from the two row counts; inputs should be materialized."""
     nq = queries.count()
     ni = index.count()
     parallel = queries.sparkSession.sparkContext.defaultParallelism
@@ -151,6 +154,10 @@ def hamming_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) ->
     Returns ``qid, pos, nid, distance``: Hamming distance ascending, ties by
     smaller ``nid``; the whole index is searched.
     """
+    ship_package(queries.sparkSession)
+    # both sides are counted, then read by the search: save them once
+    queries = materialize(queries.select("qid", "sig"), "code-queries")
+    index = materialize(index.select("nid", "sig"), "code-index")
     buckets, blocks = _grid(queries, index)
     qg, ig = _spread(
         queries.select(F.col("qid").alias("qid"), F.col("sig").alias("q_sig")),
@@ -206,6 +213,9 @@ def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> D
 
     Zero-norm vectors must be removed by the caller.
     """
+    ship_package(queries.sparkSession)
+    queries = materialize(queries.select("qid", "vector"), "vector-queries")
+    index = materialize(index.select("nid", "vector"), "vector-index")
     buckets, blocks = _grid(queries, index)
     qg, ig = _spread(
         queries.select(F.col("qid").alias("qid"), F.col("vector").alias("q_vec")),

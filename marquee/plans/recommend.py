@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog, recall
+from marquee.session import spread
 from marquee.sources import tables
 
 DETAIL_COLUMNS = ["name", "genre", "type", "episodes", "rating", "members"]
@@ -27,7 +28,7 @@ def popularity_lists(requests: DataFrame, titles: DataFrame, n: int = recall.LIS
 
 def cold_start(requests: DataFrame, titles: DataFrame, n: int = recall.LIST_SIZE) -> DataFrame:
     """Twenty ranked titles per request from the two popularity samples only."""
-    lists = popularity_lists(requests.select("query_id"), titles, n)
+    lists = popularity_lists(spread(requests.select("query_id")), titles, n)
     lists = recall.union_lists(lists, [("pop_items", "popular"), ("high_items", "high_rated")])
     ranked = recall.rank_list(lists, "cands", "ranked", n)
     slots = recall.explode_list(ranked, "ranked", ["query_id"])

@@ -7,8 +7,10 @@ shared storage; only a local session without it gets a private folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +71,48 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     saved = df.checkpoint(eager=True)
     df.unpersist()
     return saved
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Used for tables that later steps scan many times: a columnar, vectorised
+    scan with column pruning beats re-reading a row checkpoint, and the copy
+    on shared storage survives executor loss.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its input has fewer
+    partitions than there are cores, as a small input file gives; large
+    inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Arrow-batched Python functions refer to the package's modules; when the
+    package is not installed on the executors, a zip of it is added to the
+    session's Python files.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_marquee_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="marquee-py-"), "marquee.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    sc._marquee_shipped = True
