@@ -139,3 +139,25 @@ def test_stream_restart_equals_batch(spark, sf001):
     got_h = history.read_history(spark, f"{root}/h")
     assert got_h.count() == want_h.count()
     assert got_h.exceptAll(want_h.select(*got_h.columns)).count() == 0
+
+
+def test_user_recall_matches_brute_force(spark, sf001):
+    store = vectors._store(spark, sf001)
+    items = vectors.vs.item_vectors(store).toPandas().sort_values("id")
+    ids = items["id"].to_numpy()
+    ibits = _numpy_codes(np.stack(items["vector"].map(lambda v: np.asarray(v, dtype=np.float64))))
+    users = {r.id: np.asarray(r.vector, dtype=np.float64) for r in vectors.vs.user_vectors(store).collect()}
+    got = vectors.recall_user_embedding(spark, sf001).toPandas()
+    req = tables.rec_requests(spark, sf001, "recommend").toPandas()
+    checked = 0
+    for _, r in req.iterrows():
+        mine = got[got.query_id == r.query_id].sort_values("pos")
+        if r.user_id != r.user_id or r.user_id not in users:
+            assert mine.empty
+            continue
+        ub = _numpy_codes(users[r.user_id][None, :])[0]
+        dist = (ibits != ub).sum(axis=1)
+        order = np.lexsort((ids, dist))[:20]
+        assert list(mine.item_id) == list(ids[order])
+        checked += 1
+    assert checked > 0
