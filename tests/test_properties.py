@@ -117,22 +117,25 @@ def test_stream_restart_equals_batch(spark, sf001):
     os.symlink(pieces[0], f"{src}/a")
     glob = f"{src}/*/*.parquet"
     stream = ingest.message_stream(spark, glob)
-    ingest.run_until_caught_up(ingest.start_ingest(stream, f"{root}/ev", f"{root}/q", f"{root}/cp", available_now=True))
+    ingest.start_ingest(stream, f"{root}/log", f"{root}/cp", available_now=True).awaitTermination()
     hq = history.start_history(ingest.message_stream(spark, glob), f"{root}/hev", f"{root}/h", f"{root}/hcp", available_now=True)
     hq.awaitTermination()
     os.symlink(pieces[1], f"{src}/b")
     os.symlink(pieces[2], f"{src}/c")
     os.symlink(pieces[0], f"{src}/d")
     stream = ingest.message_stream(spark, glob)
-    ingest.run_until_caught_up(ingest.start_ingest(stream, f"{root}/ev", f"{root}/q", f"{root}/cp", available_now=True))
+    ingest.start_ingest(stream, f"{root}/log", f"{root}/cp", available_now=True).awaitTermination()
     hq = history.start_history(ingest.message_stream(spark, glob), f"{root}/hev", f"{root}/h", f"{root}/hcp", available_now=True)
     hq.awaitTermination()
 
     want = events.accepted(events.validate(events.distinct_messages(tables.action_messages(spark, sf001))))
     cols = ["topic", "partition", "offset", "user_id", "item_id", "happened_at"]
-    got = spark.read.parquet(f"{root}/ev").select(*cols)
+    got = ingest.read_accepted(spark, f"{root}/log").select(*cols)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*cols)).count() == 0
+    bad = events.rejected(events.validate(events.distinct_messages(tables.action_messages(spark, sf001))))
+    assert ingest.read_rejected(spark, f"{root}/log").exceptAll(bad).count() == 0
+    assert ingest.read_rejected(spark, f"{root}/log").count() == bad.count()
 
     all_events = want.select(*cols, "ts")
     want_h = events.history_pairs(all_events, all_events)
