@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import catalog, lsh, ratings, recall
 from marquee.operators.embeddings import user_means
 from marquee.plans.recommend import DETAIL_COLUMNS, popularity_lists
-from marquee.session import scratch_path, spread
+from marquee.session import by_key, scratch_path
 from marquee.sources import tables
 from marquee.sources import vector_store as vs
 
@@ -139,14 +139,14 @@ def recall_user_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recommend request with its three recall lists as arrays."""
-    requests = spread(tables.rec_requests(spark, data_dir, "recommend").select("query_id", "user_id"))
+    requests = tables.rec_requests(spark, data_dir, "recommend").select("query_id", "user_id")
     titles = tables.titles(spark, data_dir)
     store = _store(spark, data_dir)
     lists = user_code_lists(requests, store, lsh.signatures(vs.item_vectors(store)))
     per_user = lists.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "item_id"))).getField("item_id").alias("user_items")
     )
-    df = requests.join(per_user, "user_id", "left")
+    df = by_key(requests.join(per_user, "user_id", "left"), "query_id")
     return popularity_lists(df, titles)
 
 

@@ -116,3 +116,12 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     sc._marquee_shipped = True
+
+
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on a unique key into the session's shuffle
+    partition count, for CPU-heavy per-row work that follows a small shuffle:
+    an explicit count keeps adaptive execution from merging the rows into a
+    single task, and a unique key cannot skew."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism), key)
