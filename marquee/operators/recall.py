@@ -180,3 +180,25 @@ def rank_list(df: DataFrame, cands: str, out: str, n: int = LIST_SIZE, seed: int
     h = seeded_hash_sql("'rank'", "query_id", "x", seed=seed)
     keyed = F.expr(f"transform({cands}, x -> named_struct('k', {h}, 'item', x))")
     return df.withColumn(out, F.slice(F.array_sort(keyed), 1, n).getField("item"))
+
+
+def union_recalls(lists: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Combine named recall strategies given as ``query_id, pos, item_id``
+    frames, in priority order: each item keeps its first occurrence, and
+    ``pos`` runs over the concatenation. Returns ``query_id, pos, item_id,
+    strategy``.
+
+    This is the extension point for new strategies; the built-in flow keeps
+    its three lists as arrays in the request row instead, avoiding the
+    shuffle on ``query_id`` this general form needs.
+    """
+    tagged = None
+    for rank, (name, df) in enumerate(lists):
+        part = df.select("query_id", "item_id", F.struct(F.lit(rank).alias("r"), F.col("pos").alias("p")).alias("_o"),
+                         F.lit(name).alias("strategy"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    first = tagged.groupBy("query_id", "item_id").agg(F.min(F.struct("_o", "strategy")).alias("_f"))
+    w = Window.partitionBy("query_id").orderBy(F.col("_f._o"))
+    return first.select(
+        "query_id", F.row_number().over(w).cast("int").alias("pos"), "item_id", F.col("_f.strategy").alias("strategy")
+    )

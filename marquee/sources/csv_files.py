@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from marquee.sources.tables import ddl
+from marquee.sources.tables import SCHEMAS, ddl
 
 _OPTIONS = {
     "header": "true",
@@ -28,8 +28,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**_OPTIONS, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
 
 
-def read_titles_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, ddl("titles"))
+def read_titles_csv(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
+    """The catalog CSV, typed, or with every column as text (``typed=False``)."""
+    if typed:
+        return read_csv(spark, path, ddl("titles"))
+    return read_csv(spark, path, ", ".join(f"`{c}` string" for c, _ in SCHEMAS["titles"]))
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:

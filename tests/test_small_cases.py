@@ -205,3 +205,23 @@ def test_publish(messages):
     assert 5 not in out and 8 not in out
     assert out[1] == {"user_id": 1, "item_id": 20, "happened_at": 1001, "x": 1}
     assert out[4] == {"user_id": 1, "happened_at": 1004}
+
+
+def test_union_recalls_frames(spark):
+    schema = "query_id long, pos int, item_id long"
+    a = spark.createDataFrame([(1, 1, 20), (1, 2, 10)], schema)
+    b = spark.createDataFrame([(1, 1, 50), (1, 2, 20)], schema)
+    c = spark.createDataFrame([(1, 1, 10), (1, 2, 30)], schema)
+    got = recall.union_recalls([("user_embedding", a), ("popular", b), ("high_rated", c)]).orderBy("pos").collect()
+    assert [(r.item_id, r.strategy) for r in got] == [
+        (20, "user_embedding"), (10, "user_embedding"), (50, "popular"), (30, "high_rated")
+    ]
+
+
+def test_user_actions(spark):
+    stored = spark.createDataFrame(
+        [("clicks", 1, 10, None), ("clicks", 1, 20, None), ("views", 1, 10, None), ("clicks", 2, 10, None)],
+        "topic string, user_id long, item_id long, happened_at timestamp",
+    )
+    assert events.user_actions(stored, "clicks", 1).count() == 2
+    assert events.user_actions(stored, "clicks", 1, 20).count() == 1
