@@ -44,6 +44,7 @@ def item_genre_indexes(titles: DataFrame) -> DataFrame:
 def genre_multihot(titles: DataFrame) -> DataFrame:
     """``item_id, multihot``: 0/1 arrays of length (largest index + 1)."""
     width = genre_index(titles).agg(F.max("genre_index").alias("m"))
+    # one row holding the array width, attached by broadcast
     lists = item_genre_indexes(titles).crossJoin(F.broadcast(width))
     hot = F.transform(
         F.sequence(F.lit(0), F.col("m")),

@@ -100,6 +100,7 @@ def walk_tables(transitions: DataFrame, entrances: DataFrame) -> tuple[DataFrame
         F.sum("degree").alias("total"),
         F.greatest(F.lit(1), F.ceil(F.sum("degree") / F.count("*"))).cast("long").alias("w0"),
     )
+    # one row of totals, attached by broadcast
     starts = starts.crossJoin(F.broadcast(stats))
     first = _bucketed(starts, "lo", "hi", "w0").select(
         "xb", "lo", "hi", "item_id", "degree", "width", "total", "w0"
@@ -139,6 +140,7 @@ def walk_paths(
     walks = spark.range(count).withColumnRenamed("id", "walk_id")
     x0 = F.pmod(seeded_hash(F.lit("entry"), F.col("walk_id"), F.lit(0), seed=seed), F.col("total"))
     stats = first.select("total", "w0").limit(1)
+    # one row of totals, attached by broadcast
     state = walks.crossJoin(F.broadcast(stats)).withColumn("x", x0).withColumn("xb", F.expr("x div w0"))
     state = state.join(first.drop("total", "w0"), "xb").where((F.col("x") >= F.col("lo")) & (F.col("x") < F.col("hi")))
     state = state.select(
@@ -175,6 +177,7 @@ def visit_frequency(paths: DataFrame, entrances: DataFrame) -> DataFrame:
     """``item_id, prob, share``: entrance probability against share of visits."""
     visits = explode_walks(paths).groupBy("item_id").agg(F.count("*").alias("_v"))
     total = visits.agg(F.sum("_v").alias("_all"))
+    # one row holding the visit total, attached by broadcast
     out = entrances.join(visits, "item_id", "left").crossJoin(F.broadcast(total))
     share = F.coalesce(F.col("_v") / F.col("_all"), F.lit(0.0))
     return out.select("item_id", "prob", share.alias("share"))

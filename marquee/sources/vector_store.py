@@ -20,16 +20,16 @@ VECTOR_DIM = 128
 def text_import(store: DataFrame) -> DataFrame:
     """Parse ``kind, key, value`` text rows into ``kind, id, vector``.
 
-    ``''`` becomes a null vector. Copies of a ``(kind, key)`` row collapse.
+    ``''`` becomes a null vector. The store holds one row per ``(kind,
+    key)``, so this is a per-row projection with no shuffle.
     """
-    parsed = store.select(
+    return store.select(
         "kind",
         F.expr("try_cast(key as bigint)").alias("id"),
         F.when(F.col("value") == "", F.lit(None))
         .otherwise(F.expr("try_cast(split(value, ':') as array<float>)"))
         .alias("vector"),
     )
-    return parsed.dropDuplicates(["kind", "id"])
 
 
 def text_export(emb: DataFrame) -> DataFrame:
