@@ -82,17 +82,19 @@ def _bucketed(df: DataFrame, lo: str, hi: str, width: str) -> DataFrame:
     return df.withColumn("xb", F.explode(F.sequence(first, last)))
 
 
-def walk_tables(transitions: DataFrame, entrances: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bucketed interval tables for the first step and for later steps."""
-    # both inputs are read several times below; cut their lineage once
+def walk_tables(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bucketed interval tables for the first step and for later steps.
+
+    A node's weighted degree (its entrance weight) and out-edge count come
+    from the transition table itself.
+    """
+    # read several times below: save once
     transitions = materialize(transitions.select("src", "dst", "weight"), "walk-transitions")
-    entrances = materialize(entrances.select("item_id", "degree"), "walk-entrances")
-    nodes = entrances
-    fan = transitions.groupBy("src").agg(F.count("*").alias("_fan"))
-    nodes = nodes.join(fan, nodes.item_id == fan.src, "left").select(
-        "item_id", "degree",
-        F.greatest(F.lit(1), F.ceil(F.col("degree") / F.coalesce(F.col("_fan"), F.lit(1)))).cast("long").alias("width"),
-    )
+    nodes = transitions.groupBy("src").agg(F.sum("weight").cast("long").alias("degree"), F.count("*").alias("_fan"))
+    nodes = materialize(nodes.select(
+        F.col("src").alias("item_id"), "degree",
+        F.greatest(F.lit(1), F.ceil(F.col("degree") / F.col("_fan"))).cast("long").alias("width"),
+    ), "walk-nodes")
     # first step: intervals of each node's degree in the running sum over ids
     starts = exclusive_prefix_sum(nodes, "item_id", F.col("degree"), out="lo")
     starts = starts.withColumn("hi", F.col("lo") + F.col("degree"))
@@ -121,19 +123,20 @@ def walk_tables(transitions: DataFrame, entrances: DataFrame) -> tuple[DataFrame
 
 def walk_paths(
     transitions: DataFrame,
-    entrances: DataFrame,
     count: int = WALKS,
     length: int = WALK_LENGTH,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``walk_id, path``: ``count`` walks of ``length`` titles each.
 
+    ``transitions`` needs ``src, dst, weight`` (the co-occurrence edges).
+
     Step 0 picks the title whose degree interval holds ``h('entry', w, 0) mod
     total``; step s picks the edge whose weight interval holds ``h('step', w,
     s) mod degree``. No edges means no walks.
     """
     spark = transitions.sparkSession
-    first, later = walk_tables(transitions, entrances)
+    first, later = walk_tables(transitions)
     # both are scanned once per step: save them once as Parquet tables
     first = materialize(first, "walk-first")
     later = materialize(later, "walk-later")

@@ -49,7 +49,7 @@ def test_planted_clusters_separate(spark):
             rows.append((u, g * 10 + (u * 7 + k * 3) % 10, 9))
     rates = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
     edges = graph.cooccurrence_edges(rates)
-    paths = graph.walk_paths(graph.transition_probs(edges), graph.entrance_probs(edges), count=2000)
+    paths = graph.walk_paths(graph.transition_probs(edges), count=2000)
     walked = paths.select(F.explode(F.transform("path", lambda x: F.floor(x / 10))).alias("g"), "walk_id")
     assert walked.groupBy("walk_id").agg(F.countDistinct("g").alias("n")).where("n > 1").count() == 0
     vecs = train_item_vectors(graph.walk_corpus(paths), dim=16, iterations=5, partitions=2).toPandas()

@@ -52,7 +52,7 @@ def brute_walks(edges, count, length):
 def test_walks_match_brute_force(spark, sf001):
     edges = graph.cooccurrence_edges(tables.ratings(spark, sf001))
     rows = [(r.src, r.dst, r.weight) for r in edges.collect()]
-    paths = graph.walk_paths(graph.transition_probs(edges), graph.entrance_probs(edges), count=300)
+    paths = graph.walk_paths(graph.transition_probs(edges), count=300)
     got = {r.walk_id: list(r.path) for r in paths.collect()}
     assert got == brute_walks(rows, 300, 10)
 
