@@ -204,3 +204,33 @@ def user_vector_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = refresh_users(current, ratings.liked(tables.ratings(spark, data_dir)))
     vs.save_version(updated, root)
     return vs.read_current(spark, root)
+
+
+EMBEDDING_TEXT_IMPORT_SQL = """
+SELECT kind, CAST(key AS BIGINT) AS id,
+       CASE WHEN value = '' THEN NULL ELSE CAST(string_split(value, ':') AS FLOAT[]) END AS vector
+FROM vector_store
+"""
+
+EMBEDDING_LOOKUP_SQL = f"""
+WITH s AS ({EMBEDDING_TEXT_IMPORT_SQL})
+SELECT r.query_id, r.kind, s.vector
+FROM rec_requests r LEFT JOIN s
+  ON s.kind = CASE WHEN r.kind = 'recommend' THEN 'user' ELSE 'item' END
+ AND s.id = CASE WHEN r.kind = 'recommend' THEN r.user_id ELSE r.item_id END
+WHERE r.kind IN ('recommend', 'similar')
+"""
+
+USER_EMBEDDINGS_SQL = f"""
+WITH iv AS (SELECT id, vector FROM ({EMBEDDING_TEXT_IMPORT_SQL}) WHERE kind = 'item' AND vector IS NOT NULL),
+l AS (SELECT user_id, item_id FROM ratings WHERE rating > 7),
+users AS (SELECT DISTINCT user_id FROM l),
+e AS (
+  SELECT l.user_id, generate_subscripts(iv.vector, 1) AS i, unnest(iv.vector) AS x
+  FROM l JOIN iv ON l.item_id = iv.id
+),
+d AS (SELECT user_id, i, avg(x) AS x FROM e GROUP BY user_id, i),
+m AS (SELECT user_id, list(CAST(x AS FLOAT) ORDER BY i) AS vector FROM d GROUP BY user_id)
+SELECT u.user_id, coalesce(m.vector, CAST(list_transform(range(128), lambda k: 0.0) AS FLOAT[])) AS vector
+FROM users u LEFT JOIN m USING (user_id)
+"""

@@ -25,7 +25,7 @@ def _norm(v):
 
 
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = [tuple(_norm(r[c]) for c in columns) for _, r in pdf.iterrows()]
+    out = [tuple(_norm(v) for v in row) for row in pdf[columns].itertuples(index=False, name=None)]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
