@@ -234,3 +234,108 @@ m AS (SELECT user_id, list(CAST(x AS FLOAT) ORDER BY i) AS vector FROM d GROUP B
 SELECT u.user_id, coalesce(m.vector, CAST(list_transform(range(128), lambda k: 0.0) AS FLOAT[])) AS vector
 FROM users u LEFT JOIN m USING (user_id)
 """
+
+
+def _codes_sql(kind: str) -> str:
+    return f"""
+WITH iv AS (SELECT id, vector FROM ({EMBEDDING_TEXT_IMPORT_SQL}) WHERE kind = '{kind}' AND vector IS NOT NULL),
+planes AS (
+  SELECT b, d,
+         CASE WHEN CAST(('0x' || substr(md5('42:lsh:' || CAST(b AS VARCHAR) || ':' || CAST(d AS VARCHAR)), 1, 13)) AS BIGINT)
+                   % 2 = 0 THEN 1.0 ELSE -1.0 END AS s
+  FROM range(256) t1(b), range(128) t2(d)
+),
+e AS (SELECT id, generate_subscripts(vector, 1) - 1 AS d, unnest(vector) AS x FROM iv),
+proj AS (SELECT e.id, p.b, sum(CAST(e.x AS DOUBLE) * p.s) AS v FROM e JOIN planes p USING (d) GROUP BY e.id, p.b),
+words AS (
+  SELECT id, b // 32 AS w, CAST(sum(CASE WHEN v >= 0 THEN CAST(1 AS BIGINT) << CAST(b % 32 AS BIGINT) ELSE 0 END) AS BIGINT)
+         AS word
+  FROM proj GROUP BY id, b // 32
+)
+SELECT id, list(word ORDER BY w) AS sig FROM words GROUP BY id
+"""
+
+
+LSH_SIGNATURES_SQL = _codes_sql("item")
+
+
+def _nearest_sql(queries: str, key: str) -> str:
+    """Top 20 item codes by Hamming distance for ``queries(qid, sig)``."""
+    return f"""
+WITH q AS ({queries}), c AS ({LSH_SIGNATURES_SQL}),
+d AS (
+  SELECT q.qid, c.id AS nid,
+         CAST(list_sum(list_transform(range(1, 9), lambda i: bit_count(xor(q.sig[i], c.sig[i])))) AS INT) AS distance
+  FROM q, c
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY distance, nid) AS pos FROM d)
+SELECT qid AS {key}, CAST(pos AS INT) AS pos, nid, distance FROM r WHERE pos <= 20
+"""
+
+
+ITEM_NEIGHBOUR_TABLE_SQL = f"""
+SELECT item_id, pos, nid AS neighbour_id, distance
+FROM ({_nearest_sql(f"SELECT id AS qid, sig FROM ({LSH_SIGNATURES_SQL})", "item_id")})
+"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH n AS ({_nearest_sql(f"SELECT id AS qid, sig FROM ({LSH_SIGNATURES_SQL})", "item_id")})
+SELECT r.query_id, n.pos, n.nid AS item_id, n.distance
+FROM rec_requests r JOIN n ON r.item_id = n.item_id WHERE r.kind = 'similar'
+"""
+
+RECALL_USER_EMBEDDING_SQL = f"""
+WITH n AS ({_nearest_sql(f"SELECT id AS qid, sig FROM ({_codes_sql('user')})", "user_id")})
+SELECT r.query_id, n.pos, n.nid AS item_id, n.distance
+FROM rec_requests r JOIN n ON r.user_id = n.user_id WHERE r.kind = 'recommend'
+"""
+
+
+def _union_sql() -> str:
+    from marquee.plans.recall_jobs import RECALL_HIGH_RATED_SQL, RECALL_POPULAR_SQL
+
+    return f"""
+WITH lists AS (
+  SELECT query_id, 1 AS src, pos, item_id FROM ({RECALL_USER_EMBEDDING_SQL})
+  UNION ALL SELECT query_id, 2 AS src, pos, item_id FROM ({RECALL_POPULAR_SQL})
+  UNION ALL SELECT query_id, 3 AS src, pos, item_id FROM ({RECALL_HIGH_RATED_SQL})
+),
+firsts AS (
+  SELECT query_id, item_id, min(src * 1000 + pos) AS o, arg_min(src, src * 1000 + pos) AS src
+  FROM lists GROUP BY query_id, item_id
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY o) AS INT) AS pos, item_id,
+       CASE src WHEN 1 THEN 'user_embedding' WHEN 2 THEN 'popular' ELSE 'high_rated' END AS strategy
+FROM firsts
+"""
+
+
+RECALL_UNION_SQL = _union_sql()
+
+RANK_CANDIDATES_SQL = f"""
+WITH u AS ({RECALL_UNION_SQL}),
+r AS (
+  SELECT query_id, item_id,
+         row_number() OVER (PARTITION BY query_id ORDER BY
+           CAST(('0x' || substr(md5('42:rank:' || CAST(query_id AS VARCHAR) || ':' || CAST(item_id AS VARCHAR)), 1, 13))
+                AS BIGINT), item_id) AS pos
+  FROM u
+)
+SELECT query_id, CAST(pos AS INT) AS pos, item_id FROM r WHERE pos <= 20
+"""
+
+_CURRENT_SQL = """
+SELECT item_id, max_by(name, row_ord) AS name, max_by(genre, row_ord) AS genre, max_by(type, row_ord) AS type,
+       max_by(episodes, row_ord) AS episodes, max_by(rating, row_ord) AS rating, max_by(members, row_ord) AS members
+FROM titles GROUP BY item_id
+"""
+
+RECOMMEND_FOR_USERS_SQL = f"""
+SELECT r.query_id, r.pos, r.item_id, c.name, c.genre, c.type, c.episodes, c.rating, c.members
+FROM ({RANK_CANDIDATES_SQL}) r LEFT JOIN ({_CURRENT_SQL}) c USING (item_id)
+"""
+
+SIMILAR_TITLE_DETAILS_SQL = f"""
+SELECT s.query_id, s.pos, s.item_id, s.distance, c.name, c.genre, c.type, c.episodes, c.rating, c.members
+FROM ({SIMILAR_ITEMS_SQL}) s LEFT JOIN ({_CURRENT_SQL}) c USING (item_id)
+"""
