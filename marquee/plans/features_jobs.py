@@ -83,3 +83,8 @@ WITH s AS ({RATING_MINMAX_SQL})
 SELECT t.item_id, t.name, t.genre, t.type, t.episodes, t.rating, t.members, t.row_ord, s.scaled AS scaled_rating
 FROM titles t JOIN s USING (item_id)
 """
+
+ITEM_FEATURES_WITH_GENRES_SQL = f"""
+WITH f AS ({ITEM_FEATURES_SQL}), h AS ({GENRE_MULTIHOT_SQL})
+SELECT f.*, h.multihot AS genres_multihot FROM f LEFT JOIN h USING (item_id)
+"""

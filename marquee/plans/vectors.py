@@ -339,3 +339,23 @@ SIMILAR_TITLE_DETAILS_SQL = f"""
 SELECT s.query_id, s.pos, s.item_id, s.distance, c.name, c.genre, c.type, c.episodes, c.rating, c.members
 FROM ({SIMILAR_ITEMS_SQL}) s LEFT JOIN ({_CURRENT_SQL}) c USING (item_id)
 """
+
+USER_VECTOR_REFRESH_SQL = f"""
+WITH s AS ({EMBEDDING_TEXT_IMPORT_SQL}), u AS ({USER_EMBEDDINGS_SQL})
+SELECT kind, id, vector FROM s WHERE NOT (kind = 'user' AND id IN (SELECT user_id FROM u))
+UNION ALL SELECT 'user' AS kind, user_id AS id, vector FROM u
+"""
+
+EXACT_COSINE_NEIGHBOURS_SQL = f"""
+WITH iv AS (SELECT id, CAST(vector AS DOUBLE[]) AS v FROM ({EMBEDDING_TEXT_IMPORT_SQL})
+            WHERE kind = 'item' AND vector IS NOT NULL),
+n AS (SELECT id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM iv),
+z AS (SELECT * FROM n WHERE norm > 0),
+d AS (
+  SELECT a.id AS item_id, b.id AS neighbour_id,
+         list_sum(list_transform(range(1, len(a.v) + 1), lambda i: a.v[i] * b.v[i])) / (a.norm * b.norm) AS cosine
+  FROM z a, z b
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, neighbour_id) AS pos FROM d)
+SELECT item_id, CAST(pos AS INT) AS pos, neighbour_id, cosine FROM r WHERE pos <= 20
+"""
