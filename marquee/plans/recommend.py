@@ -11,7 +11,6 @@ split by AQE's skew handling when a few pool titles dominate).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import catalog, recall
 from marquee.session import spread

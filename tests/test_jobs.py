@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, graph, ratings
+from marquee.operators import catalog, graph
 from marquee.operators.embeddings import train_item_vectors
 from marquee.plans import graph_jobs, vectors
 from marquee.sources import tables, walk_model
