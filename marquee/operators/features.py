@@ -1,8 +1,8 @@
 """Item features: genre tokens, genre indexes, multi-hot arrays and the
 min-max scaled mean rating.
 
-Genre work is keyed by a small vocabulary of tokens, so the token index is a
-small table that joins by broadcast; per-title lists are built with a
+Genre work is keyed by a vocabulary of tokens, usually small, so adaptive
+execution broadcasts the token index; per-title lists are built with a
 partial-aggregating ``collect_list`` and arrays are made by native array
 functions, never a Python UDF.
 """
@@ -37,7 +37,9 @@ def genre_index(titles: DataFrame) -> DataFrame:
 def item_genre_indexes(titles: DataFrame) -> DataFrame:
     """``item_id, genre_indexes``: every token's index, sorted, repeats kept."""
     idx = genre_index(titles).select("genre", "genre_index")
-    tokens = genre_explode(titles).join(F.broadcast(idx), "genre")
+    # the token vocabulary is usually tiny; adaptive execution broadcasts it
+    # when it is, and the plan stays a shuffle join when it is not
+    tokens = genre_explode(titles).join(idx, "genre")
     return tokens.groupBy("item_id").agg(F.sort_array(F.collect_list("genre_index")).alias("genre_indexes"))
 
 
