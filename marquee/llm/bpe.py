@@ -36,14 +36,14 @@ from marquee.session import ship_package
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-BLOCK_CHARS = 32 << 20
-KNOWN_WORDS = 1 << 20
+BLOCK_CHARS = 16 << 20
+KNOWN_WORDS = 1 << 19
 
 _PARTS = (
-    "block long, bucket int, words array<string>, checks array<long>, "
+    "block long, bucket int, n_words int, sizes binary, words binary, checks array<long>, "
     "buckets binary, doc_ids array<long>, lengths array<long>, sequence binary"
 )
-_ANSWERS = "block long, bucket int, check long, counts binary, ids binary"
+_ANSWERS = "block long, bucket int, check long, n_words int, n_ids int, counts binary, ids binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,15 +52,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _squeeze(data: bytes) -> bytes:
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restore(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, decompressed_size=size, codec="zstd", asbytes=True) if size else b""
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers, most significant bytes together."""
     planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return _squeeze(planes.tobytes())
 
 
 def _unpack(data: bytes, size: int) -> np.ndarray:
-    raw = pa.decompress(data, decompressed_size=4 * size, codec="zstd", asbytes=True)
-    planes = np.frombuffer(raw, np.uint8).reshape(4, size)
+    planes = np.frombuffer(_restore(data, 4 * size), np.uint8).reshape(4, size)
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
@@ -71,23 +78,24 @@ def _split_into_blocks(pattern: str, buckets: int, block_chars: int):
 
         pieces = regex.compile(pattern).findall
         schema = pa.schema([
-            ("block", pa.int64()), ("bucket", pa.int32()), ("words", pa.list_(pa.string())),
-            ("checks", pa.list_(pa.int64())), ("buckets", pa.binary()),
+            ("block", pa.int64()), ("bucket", pa.int32()), ("n_words", pa.int32()),
+            ("sizes", pa.binary()), ("words", pa.binary()), ("checks", pa.list_(pa.int64())), ("buckets", pa.binary()),
             ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
             ("sequence", pa.binary()),
         ])
         block = TaskContext.get().partitionId() << 32
 
         def finished(number: dict, doc_ids: list, sequences: list) -> Iterator[pa.RecordBatch]:
-            words = [[] for _ in range(buckets)]
-            where = np.fromiter((zlib.crc32(w.encode()) % buckets for w in number), np.uint32, len(number))
-            for word, bucket in zip(number, where.tolist()):
+            words: list[list[bytes]] = [[] for _ in range(buckets)]
+            where = np.empty(len(number), np.uint32)
+            for place, word in enumerate(map(str.encode, number)):
+                where[place] = bucket = zlib.crc32(word) % buckets
                 words[bucket].append(word)
-            checks = [zlib.crc32("\0".join(w).encode()) for w in words]
-            rows = [
-                {"block": block, "bucket": b, "words": w, "checks": [checks[b]]}
-                for b, w in enumerate(words) if w
-            ]
+            checks = [zlib.crc32(b"\0".join(w)) for w in words]
+            rows = [{
+                "block": block, "bucket": b, "n_words": len(w), "checks": [checks[b]],
+                "sizes": _pack(np.array([len(x) for x in w], np.uint32)), "words": _squeeze(b"".join(w)),
+            } for b, w in enumerate(words) if w]
             sequence = np.concatenate(sequences)
             rows.append({
                 "block": block, "bucket": -1, "checks": checks, "buckets": _pack(where),
@@ -123,24 +131,30 @@ def _encode_words(ranks, pattern: str):
         encoding = tiktoken.Encoding(
             "words", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}
         )
-        known: dict[str, np.ndarray] = {}
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             out = []
-            for block, bucket, words, checks in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for row in batch.to_pylist():
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                for word in words:
+                ends = np.cumsum(_unpack(row["sizes"], row["n_words"]), dtype=np.int64).tolist()
+                joined = _restore(row["words"], ends[-1])
+                ids = []
+                for start, end in zip([0, *ends], ends):
+                    word = joined[start:end]
                     if word not in known:
-                        known[word] = np.array(encoding.encode_ordinary(word), "<u4")
-                ids = [known[w] for w in words]
+                        known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
+                    ids.append(known[word])
+                flat = b"".join(ids)
                 out.append({
-                    "block": block, "bucket": bucket, "check": checks[0],
-                    "counts": np.array([len(i) for i in ids], "<u4").tobytes(),
-                    "ids": np.concatenate(ids).tobytes(),
+                    "block": row["block"], "bucket": row["bucket"], "check": row["checks"][0],
+                    "n_words": len(ids), "n_ids": len(flat) // 4,
+                    "counts": _pack(np.array([len(i) // 4 for i in ids], np.uint32)),
+                    "ids": _pack(np.frombuffer(flat, "<u4")),
                 })
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
                 ("block", pa.int64()), ("bucket", pa.int32()), ("check", pa.int64()),
-                ("counts", pa.binary()), ("ids", pa.binary()),
+                ("n_words", pa.int32()), ("n_ids", pa.int32()), ("counts", pa.binary()), ("ids", pa.binary()),
             ]))
 
     return encode
@@ -158,8 +172,9 @@ def _reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if check and (bucket not in found or found[bucket]["check"] != check):
             raise ValueError("the texts changed between two reads; save them before encoding")
     ordered = [found[b] for b in sorted(found)]
-    counts = np.frombuffer(b"".join(a["counts"] for a in ordered), "<u4").astype(np.int64)
-    ids = np.frombuffer(b"".join(a["ids"] for a in ordered), "<u4")
+    none = np.empty(0, np.uint32)
+    counts = np.concatenate([none, *(_unpack(a["counts"], a["n_words"]) for a in ordered)]).astype(np.int64)
+    ids = np.concatenate([none, *(_unpack(a["ids"], a["n_ids"]) for a in ordered)]).astype("<u4")
     # words stand by bucket in the answers and by first appearance in the texts
     rank = np.empty(len(counts), np.int64)
     rank[np.argsort(_unpack(text["buckets"], len(counts)), kind="stable")] = np.arange(len(counts))
@@ -200,7 +215,7 @@ def encode(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     answers = (
-        parts.where("bucket >= 0").select("block", "bucket", "words", "checks")
+        parts.where("bucket >= 0").select("block", "bucket", "n_words", "sizes", "words", "checks")
         .repartition(buckets, "bucket")
         .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks), pattern), _ANSWERS)
     )

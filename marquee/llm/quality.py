@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,19 +123,22 @@ def _bin(distance: Column) -> Column:
     return F.floor(F.log(distance + F.lit(1e-9)) * _BINS_PER_UNIT)
 
 
-def _invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mean and inverse covariance of each group from its sums."""
     for batch in batches:
-        centres, inverses = [], []
-        for n, sums, products in zip(batch["n"], batch["sums"], batch["products"]):
-            centre = np.asarray(sums) / n
+        out: dict[str, list] = {"group": [], "centre": [], "inverse": []}
+        for row in batch.to_pylist():
+            centre = np.array(row["sums"]) / row["n"]
             spread = np.zeros((SIZE, SIZE))
-            for k, (i, j) in enumerate(_PAIRS):
-                spread[i, j] = spread[j, i] = products[k] / n - centre[i] * centre[j]
+            for product, (i, j) in zip(row["products"], _PAIRS):
+                spread[i, j] = spread[j, i] = product / row["n"] - centre[i] * centre[j]
             inverse = np.linalg.inv(spread + np.diag(np.square(FLOORS)))
-            centres.append(centre.tolist())
-            inverses.append([float(inverse[i, j]) for i, j in _PAIRS])
-        yield pd.DataFrame({"group": batch["group"], "centre": centres, "inverse": inverses})
+            out["group"].append(row["group"])
+            out["centre"].append(centre.tolist())
+            out["inverse"].append([float(inverse[i, j]) for i, j in _PAIRS])
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("group", pa.string()), ("centre", pa.list_(pa.float64())), ("inverse", pa.list_(pa.float64())),
+        ]))
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         F.array(*map(F.sum, x)).alias("sums"),
         F.array(*(F.sum(x[i] * x[j]) for i, j in _PAIRS)).alias("products"),
-    ).mapInPandas(_invert, "group string, centre array<double>, inverse array<double>")
+    ).mapInArrow(_invert, "group string, centre array<double>, inverse array<double>")
 
 
 def _chi_square(share: float, size: int = SIZE) -> float:
