@@ -57,6 +57,9 @@ class _TreeBuilder(HTMLParser):
             self.cur = node.parent
 
     def handle_data(self, data):
+        # a stray '<' or '&' arrives as a piece of its own
+        if self.cur.children and isinstance(self.cur.children[-1], str):
+            data = self.cur.children.pop() + data
         self.cur.children.append(data)
 
 
@@ -68,10 +71,13 @@ def parse(html: str) -> _Node:
 
 
 def _walk(node: _Node):
-    for child in node.children:
-        if isinstance(child, _Node):
-            yield child
-            yield from _walk(child)
+    """All nodes below ``node`` in page order, however deep they are nested."""
+    waiting = [node]
+    while waiting:
+        current = waiting.pop()
+        if current is not node:
+            yield current
+        waiting.extend(c for c in reversed(current.children) if isinstance(c, _Node))
 
 
 def _own_text(node: _Node) -> str:

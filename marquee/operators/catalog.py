@@ -146,8 +146,11 @@ def enrich(titles: DataFrame, details: DataFrame, pages: DataFrame) -> DataFrame
 
     Pages with a status other than 200 are skipped.
     """
-    parsed = page_details(pages.where(F.col("status") == 200))
-    history = details_history(details, parsed)
+    return merge_history(titles, details_history(details, page_details(pages.where(F.col("status") == 200))))
+
+
+def merge_history(titles: DataFrame, history: DataFrame) -> DataFrame:
+    """Catalog rows with the latest details of a ``details_history``."""
     packed = F.struct("alt_title", "aired", "image_url")
     latest = history.groupBy("item_id").agg(F.max_by(packed, F.col("_ord")).alias("_d")).select(
         "item_id", "_d.alt_title", "_d.aired", "_d.image_url"

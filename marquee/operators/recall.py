@@ -91,9 +91,10 @@ def sample_pool(
     """Add ``out``: ``min(n, P)`` pool items drawn without replacement.
 
     Positions are the first distinct values of ``h(salt, query_id, j) mod P``
-    for ``j = 0, 1, ...``; the list is in draw order.
+    for ``j = 0, 1, ...``; the list is in draw order. An empty pool gives no
+    rows.
     """
-    df = attach_pool(requests, pool, "_pool")
+    df = attach_pool(requests, pool, "_pool").where(F.size("_pool") > 0)
     df = df.withColumn("_p", F.size("_pool")).withColumn("_m", F.least(F.lit(n), F.col("_p")))
     df = df.withColumn("_pos", F.expr(_draws_sql(salt, "query_id", "_p", "_m", seed)))
     df = df.withColumn(out, F.transform("_pos", lambda p: F.element_at(F.col("_pool"), (p + 1).cast("int"))))

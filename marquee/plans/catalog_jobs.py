@@ -50,8 +50,8 @@ def enrich_catalog(spark: SparkSession, data_dir: str, out_root: str | None = No
     pages = tables.title_pages(spark, data_dir)
     catalog.fetch_frontier(titles, details, base_url).write.mode("overwrite").parquet(f"{out}/frontier")
     parsed = catalog.page_details(pages.where("status = 200"))
-    parsed.write.mode("overwrite").parquet(f"{out}/parsed_pages")
-    merged = catalog.enrich(titles, details, pages)
+    catalog.details_history(details, parsed).write.mode("overwrite").parquet(f"{out}/details")
+    merged = catalog.merge_history(titles, spark.read.parquet(f"{out}/details"))
     csv_files.write_csv(merged, f"{out}/catalog")
     return csv_files.read_back(spark, f"{out}/catalog", merged)
 

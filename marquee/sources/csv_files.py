@@ -21,11 +21,16 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# an unquoted empty field reads as a value that no text holds, so that only it is null
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV with a header and an explicit schema; no type inference."""
-    return spark.read.options(**_OPTIONS, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+    """Read CSV with a header and an explicit schema; no type inference.
+
+    Files whose fields hold no ``line_breaks`` are split over many tasks.
+    """
+    return spark.read.options(**_READ_OPTIONS, multiLine=line_breaks).schema(schema).csv(path)
 
 
 def read_titles_csv(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
@@ -36,7 +41,7 @@ def read_titles_csv(spark: SparkSession, path: str, typed: bool = True) -> DataF
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, ddl("ratings"))
+    return read_csv(spark, path, ddl("ratings"), line_breaks=False)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
