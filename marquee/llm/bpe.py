@@ -36,7 +36,7 @@ from marquee.session import ship_package
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 6 << 20
 KNOWN_WORDS = 1 << 19
 
 _PARTS = (
