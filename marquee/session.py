@@ -27,6 +27,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def build_session(master: str = "local[*]", app: str = "marquee", **conf) -> SparkSession:
     """Create (or get) a session with the settings the jobs assume."""
@@ -110,12 +113,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per session.
+    """Get a session ready for this package's Arrow-batched Python functions.
 
-    Arrow-batched Python functions refer to the package's modules; when the
-    package is not installed on the executors, a zip of it is added to the
-    session's Python files.
+    The functions refer to the package's modules; a zip of it is added to the
+    session's Python files, once per session, as the package need not be
+    installed on the executors. Unless the session says otherwise, batches are
+    bounded by bytes, since ten thousand long texts can fill a worker's memory.
     """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
     sc = spark.sparkContext
     if getattr(sc, "_marquee_shipped", False):
         return
