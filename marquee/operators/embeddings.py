@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import cut_lineage
 from marquee.sources.vector_store import VECTOR_DIM
 
 
@@ -36,6 +37,51 @@ def user_means(liked: DataFrame, item_vecs: DataFrame, dim: int = VECTOR_DIM) ->
     )
 
 
+def history_means(events: DataFrame, item_vecs: DataFrame) -> DataFrame:
+    """``id, vector``: mean vector of the titles in each user's events.
+
+    ``events`` has ``user_id, item_id``; a repeated event counts again. Events
+    without a vector are skipped, and users with no others get no row.
+    """
+    counts = events.groupBy("user_id", "item_id").agg(F.count("*").cast("double").alias("_n"))
+    return counts.join(item_vecs.withColumnRenamed("id", "item_id"), "item_id").groupBy("user_id").agg(
+        Summarizer.mean(array_to_vector("vector"), F.col("_n")).alias("_mean")
+    ).select(F.col("user_id").alias("id"), vector_to_array("_mean", "float32").alias("vector"))
+
+
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def neighbour_cosines(item_vecs: DataFrame, edges: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    """One row: mean cosine over joined titles and over all pairs of titles.
+
+    ``item_vecs`` has ``id, vector``; ``edges`` has each joined pair once as
+    ``src, dst``. Vectors of zero length are left out. No pair of all pairs is
+    formed: the squared length of the sum of unit vectors holds every cosine
+    twice and each vector's with itself once. Likewise, a title's cosines with
+    its neighbours add up to one product with the sum of their vectors.
+    """
+    unit = cut_lineage(
+        item_vecs.select("id", F.col("vector").cast("array<double>").alias("v"))
+        .withColumn("norm", F.sqrt(_dot("v", "v"))).where("norm > 0")
+        .select("id", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
+    )
+    every = unit.agg(F.count("*").alias("n_items"), F.array(*(F.sum(F.col("v")[i]) for i in range(dim))).alias("total"))
+    joined = edges.select("src", "dst").join(unit.select(F.col("id").alias("src")), "src", "left_semi").join(
+        unit.select(F.col("id").alias("dst"), "v"), "dst"
+    )
+    around = joined.groupBy("src").agg(F.count("*").alias("n"), Summarizer.sum(array_to_vector("v")).alias("s"))
+    near = around.select(F.col("src").alias("id"), "n", vector_to_array("s").alias("s")).join(unit, "id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_edges"), (F.sum(_dot("v", "s")) / F.sum("n")).alias("edge_cosine")
+    )
+    n = F.col("n_items").cast("double")
+    return every.crossJoin(near).select(
+        "n_items", "n_edges", "edge_cosine",
+        F.when(n > 1, (_dot("total", "total") - n) / (n * (n - 1))).alias("random_cosine"),
+    )
+
+
 def train_item_vectors(
     corpus: DataFrame,
     dim: int = VECTOR_DIM,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import catalog
+from marquee.plans.events_jobs import EVENT_BACKFILL_SQL, stored_events
 from marquee.session import scratch_path
 from marquee.sources import csv_files, tables
+from marquee.sources import vector_store as vs
 
 DEFAULT_BASE_URL = "https://catalog.example.org/title/"
 
@@ -56,6 +59,31 @@ def enrich_catalog(spark: SparkSession, data_dir: str, out_root: str | None = No
     return csv_files.read_back(spark, f"{out}/catalog", merged)
 
 
+def missing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles in use that the catalog lacks, with how much each is used.
+
+    Every source is counted by title before the counts are put together, so a
+    title in a large share of the rows is a few partial counts in the shuffle.
+    """
+    sources = {
+        "n_ratings": tables.ratings(spark, data_dir),
+        "n_events": stored_events(spark, data_dir),
+        "n_requests": tables.rec_requests(spark, data_dir),
+        "has_vector": vs.item_vectors(vs.text_import(tables.vector_store(spark, data_dir))).withColumnRenamed("id", "item_id"),
+        "has_details": tables.title_details(spark, data_dir),
+    }
+    used = None
+    for name, rows in sources.items():
+        counts = rows.where("item_id is not null").groupBy("item_id").agg(F.count("*").alias("n")).select(
+            "item_id", *[(F.col("n") if name == other else F.lit(0).cast("long")).alias(other) for other in sources]
+        )
+        used = counts if used is None else used.union(counts)
+    return used.groupBy("item_id").agg(
+        *[F.sum(name).alias(name) for name in ("n_ratings", "n_events", "n_requests")],
+        *[(F.sum(name) > 0).alias(name) for name in ("has_vector", "has_details")],
+    ).join(tables.titles(spark, data_dir).select("item_id"), "item_id", "left_anti")
+
+
 CATALOG_LATEST_ROWS_SQL = """
 SELECT item_id, max_by(name, row_ord) AS name, max_by(genre, row_ord) AS genre, max_by(type, row_ord) AS type,
        max_by(episodes, row_ord) AS episodes, max_by(rating, row_ord) AS rating, max_by(members, row_ord) AS members,
@@ -81,3 +109,19 @@ FETCH_FRONTIER_SQL = """
 SELECT DISTINCT item_id, 'https://catalog.example.org/title/' || CAST(item_id AS VARCHAR) AS url
 FROM titles WHERE item_id NOT IN (SELECT item_id FROM title_details)
 """
+
+MISSING_TITLES_SQL = f"""
+WITH e AS ({EVENT_BACKFILL_SQL}),
+v AS (SELECT TRY_CAST(key AS BIGINT) AS item_id FROM vector_store WHERE kind = 'item' AND value <> ''),
+ids AS (
+  SELECT item_id FROM ratings UNION SELECT item_id FROM e UNION SELECT item_id FROM rec_requests
+  UNION SELECT item_id FROM v UNION SELECT item_id FROM title_details
+)
+SELECT item_id,
+       (SELECT count(*) FROM ratings r WHERE r.item_id = ids.item_id) AS n_ratings,
+       (SELECT count(*) FROM e WHERE e.item_id = ids.item_id) AS n_events,
+       (SELECT count(*) FROM rec_requests q WHERE q.item_id = ids.item_id) AS n_requests,
+       item_id IN (SELECT item_id FROM v WHERE item_id IS NOT NULL) AS has_vector,
+       item_id IN (SELECT item_id FROM title_details WHERE item_id IS NOT NULL) AS has_details
+FROM ids WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM titles)
+"""

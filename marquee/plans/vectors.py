@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog, lsh, ratings, recall
-from marquee.operators.embeddings import user_means
+from marquee.operators.embeddings import history_means, user_means
+from marquee.plans.events_jobs import EVENT_BACKFILL_SQL, refreshed_events
 from marquee.plans.recommend import DETAIL_COLUMNS, popularity_lists
 from marquee.session import by_key, scratch_path
 from marquee.sources import tables
@@ -137,6 +138,19 @@ def recall_user_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_items_by_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommend request, the item codes nearest the mean vector of
+    the titles that the user clicked, as the stored events table has them."""
+    requests = tables.rec_requests(spark, data_dir, "recommend").select("query_id", "user_id")
+    clicks = refreshed_events(spark, data_dir).where("topic = 'clicks'").join(requests, "user_id", "left_semi")
+    items = vs.item_vectors(_store(spark, data_dir))
+    users = lsh.signatures(history_means(clicks, items)).select(F.col("id").alias("qid"), "sig")
+    found = lsh.hamming_top_k(users, _index(lsh.signatures(items)))
+    return requests.join(found.withColumnRenamed("qid", "user_id"), "user_id").select(
+        "query_id", "pos", F.col("nid").alias("item_id"), "distance"
+    )
+
+
 def recall_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recommend request with its three recall lists as arrays."""
     requests = tables.rec_requests(spark, data_dir, "recommend").select("query_id", "user_id")
@@ -236,9 +250,14 @@ FROM users u LEFT JOIN m USING (user_id)
 """
 
 
-def _codes_sql(kind: str) -> str:
+def _stored_sql(kind: str) -> str:
+    return f"SELECT id, vector FROM ({EMBEDDING_TEXT_IMPORT_SQL}) WHERE kind = '{kind}' AND vector IS NOT NULL"
+
+
+def _codes_sql(vectors: str) -> str:
+    """Codes of the vectors that the statement ``vectors`` gives."""
     return f"""
-WITH iv AS (SELECT id, vector FROM ({EMBEDDING_TEXT_IMPORT_SQL}) WHERE kind = '{kind}' AND vector IS NOT NULL),
+WITH iv AS ({vectors}),
 planes AS (
   SELECT b, d,
          CASE WHEN CAST(('0x' || substr(md5('42:lsh:' || CAST(b AS VARCHAR) || ':' || CAST(d AS VARCHAR)), 1, 13)) AS BIGINT)
@@ -256,7 +275,7 @@ SELECT id, list(word ORDER BY w) AS sig FROM words GROUP BY id
 """
 
 
-LSH_SIGNATURES_SQL = _codes_sql("item")
+LSH_SIGNATURES_SQL = _codes_sql(_stored_sql("item"))
 
 
 def _nearest_sql(queries: str, key: str) -> str:
@@ -285,7 +304,24 @@ FROM rec_requests r JOIN n ON r.item_id = n.item_id WHERE r.kind = 'similar'
 """
 
 RECALL_USER_EMBEDDING_SQL = f"""
-WITH n AS ({_nearest_sql(f"SELECT id AS qid, sig FROM ({_codes_sql('user')})", "user_id")})
+WITH n AS ({_nearest_sql(f"SELECT id AS qid, sig FROM ({_codes_sql(_stored_sql('user'))})", "user_id")})
+SELECT r.query_id, n.pos, n.nid AS item_id, n.distance
+FROM rec_requests r JOIN n ON r.user_id = n.user_id WHERE r.kind = 'recommend'
+"""
+
+_CLICKED_SQL = f"""
+WITH iv AS ({_stored_sql("item")}),
+e AS (
+  SELECT c.user_id, generate_subscripts(iv.vector, 1) AS i, unnest(iv.vector) AS x
+  FROM ({EVENT_BACKFILL_SQL}) c JOIN iv ON c.item_id = iv.id WHERE c.topic = 'clicks'
+),
+d AS (SELECT user_id, i, avg(x) AS x FROM e GROUP BY user_id, i)
+SELECT user_id AS id, list(CAST(x AS FLOAT) ORDER BY i) AS vector FROM d
+WHERE user_id IN (SELECT user_id FROM rec_requests WHERE kind = 'recommend') GROUP BY user_id
+"""
+
+SIMILAR_ITEMS_BY_USER_HISTORY_SQL = f"""
+WITH n AS ({_nearest_sql(f"SELECT id AS qid, sig FROM ({_codes_sql(_CLICKED_SQL)})", "user_id")})
 SELECT r.query_id, n.pos, n.nid AS item_id, n.distance
 FROM rec_requests r JOIN n ON r.user_id = n.user_id WHERE r.kind = 'recommend'
 """

@@ -73,7 +73,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, root: str) -> list[str]:
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the completely written versions under ``root``, oldest first."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -92,7 +93,7 @@ def save_version(emb: DataFrame, root: str) -> str:
     one writer per store is assumed.
     """
     spark = emb.sparkSession
-    existing = _versions(spark, root)
+    existing = complete_versions(spark, root)
     stamp = max(time.time_ns(), int(existing[-1][2:]) + 1 if existing else 0)
     path = f"{root.rstrip('/')}/v={stamp:020d}"
     emb.select("kind", "id", "vector").write.mode("errorifexists").parquet(path)
@@ -101,7 +102,7 @@ def save_version(emb: DataFrame, root: str) -> str:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version under ``root``, or None when there is none."""
-    versions = _versions(spark, root)
+    versions = complete_versions(spark, root)
     if not versions:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}")

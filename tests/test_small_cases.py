@@ -2,12 +2,13 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.html_fields import page_fields
 from marquee.operators import catalog, events, features, graph, profile, ratings, recall
-from marquee.operators.embeddings import user_means
+from marquee.operators.embeddings import neighbour_cosines, user_means
 from marquee.sources import vector_store as vs
 
 TITLES = [
@@ -225,3 +226,22 @@ def test_user_actions(spark):
     )
     assert events.user_actions(stored, "clicks", 1).count() == 2
     assert events.user_actions(stored, "clicks", 1, 20).count() == 1
+
+
+def test_neighbour_cosines_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.normal(size=4).tolist() for i in range(7)} | {7: [0.0] * 4}
+    edges = [(0, 1), (0, 2), (1, 5), (3, 7), (2, 99)]
+    items = spark.createDataFrame(list(vectors.items()), "id long, vector array<float>")
+    got = neighbour_cosines(items, spark.createDataFrame(edges, "src long, dst long"), dim=4).first()
+    cosine = lambda a, b: np.dot(vectors[a], vectors[b]) / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+    assert (got.n_items, got.n_edges) == (7, 3)
+    assert got.edge_cosine == pytest.approx(np.mean([cosine(a, b) for a, b in edges[:3]]), abs=1e-6)
+    pairs = [cosine(a, b) for a in range(7) for b in range(a)]
+    assert got.random_cosine == pytest.approx(np.mean(pairs), abs=1e-6)
+
+
+def test_neighbour_cosines_without_vectors(spark):
+    none = spark.createDataFrame([], "id long, vector array<float>")
+    got = neighbour_cosines(none, spark.createDataFrame([(0, 1)], "src long, dst long"), dim=4).first()
+    assert tuple(got) == (0, 0, None, None)
