@@ -37,7 +37,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 BLOCK_CHARS = 6 << 20
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 17
 
 _PARTS = (
     "block long, bucket int, n_words int, sizes binary, words binary, checks array<long>, "
