@@ -4,7 +4,8 @@ Every text gives a vector of transformed statistics. For each language and
 source, minimum-covariance-determinant (MCD) estimates describe the bulk of
 its texts: from a robust start, each step keeps the three quarters of the rows
 nearest to the current estimate and takes the mean and covariance of those.
-Texts too far from the bulk, by Mahalanobis distance, are rejected.
+Texts too far from the bulk, by Mahalanobis distance, are rejected. Copies of a
+text count once, so that a text copied often does not pass for the bulk.
 
 Steps run as Spark aggregates over all rows and all groups at once. What is
 gathered is one small record per group, never the rows of a group.
@@ -35,6 +36,9 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: Least standard deviation of each vector entry, so that a statistic that is
 #: zero for nearly all texts of a source does not reject small values.
 FLOORS = [0.5, 0.05, 0.5, 1.0, 1.0]
+#: Least spread of a source's bulk, as a share of a normal distribution's, so
+#: that a source of nearly equal texts does not undo ``FLOORS``.
+LEAST_SPREAD = 0.5
 SIZE = len(FLOORS)
 _PAIRS = [(i, j) for i in range(SIZE) for j in range(i + 1)]
 _BINS_PER_UNIT = 64
@@ -160,8 +164,9 @@ def _chi_square(share: float, size: int = SIZE) -> float:
 def fit_outlier_limits(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     """MCD estimates for every language and source.
 
-    ``rows`` holds ``lang``, ``source`` and ``_stats``; only rows that pass
-    the fixed limits are used. Languages' sources with under
+    ``rows`` holds ``lang``, ``source``, ``_stats`` and ``_text_key``, which is
+    equal for equal texts; only distinct texts that pass the fixed limits are
+    used. Languages' sources with under
     ``MIN_GROUP_ROWS`` rows are pooled by language, and what is then still
     too small is pooled altogether. Null is a language or source of its own.
     Returns ``lang``, ``source``, ``centre``, ``inverse`` and ``scale``, which
@@ -169,8 +174,8 @@ def fit_outlier_limits(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     """
     rows = cut_lineage(rows.where(~_failed()).select(
         F.to_json(F.struct("lang")).alias("lang"), F.to_json(F.struct("lang", "source")).alias("source"),
-        F.array(*_vector()).alias("x"),
-    ))
+        "_text_key", F.array(*_vector()).alias("x"),
+    ).distinct())
     sizes = rows.groupBy("lang", "source").count()
     small = F.col("count") < MIN_GROUP_ROWS
     pooled = sizes.where(small).groupBy("lang").agg(F.sum("count").alias("pool"))
@@ -192,7 +197,8 @@ def fit_outlier_limits(rows: DataFrame, steps: int = STEPS) -> DataFrame:
         bulk = _with_group(measured, cut_lineage(_quantile(measured, BULK)), ["group"]).where("bin <= limit")
         model = cut_lineage(_estimate(bulk))
     measured = _with_group(rows, model, ["group"]).select("group", _bin(_distance(x)).alias("bin"))
-    scale = F.lit(_chi_square(BULK)) / F.exp((F.col("limit") + 1) / _BINS_PER_UNIT)
+    normal = _chi_square(BULK)
+    scale = normal / F.greatest(F.exp((F.col("limit") + 1) / _BINS_PER_UNIT), F.lit(LEAST_SPREAD * normal))
     scales = _quantile(measured, BULK).select("group", scale.alias("scale"))
     return cut_lineage(member.join(model, "group").join(scales, "group").drop("group"))
 
@@ -206,7 +212,8 @@ def judge(docs: DataFrame, text_column: str = "text", confidence: float = CONFID
     would exceed with probability ``1 - confidence``.
     """
     marked = with_statistics(docs, text_column)
-    limits = fit_outlier_limits(marked.select("lang", "source", "_stats")).select(
+    keyed = marked.select("lang", "source", "_stats", F.xxhash64(F.col(f"`{text_column}`")).alias("_text_key"))
+    limits = fit_outlier_limits(keyed).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), "centre", "inverse", "scale"
     )
     few = limits.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
