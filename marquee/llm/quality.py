@@ -5,7 +5,8 @@ source, minimum-covariance-determinant (MCD) estimates describe the bulk of
 its texts: from a robust start, each step keeps the three quarters of the rows
 nearest to the current estimate and takes the mean and covariance of those.
 Texts too far from the bulk, by Mahalanobis distance, are rejected. Copies of a
-text count once, so that a text copied often does not pass for the bulk.
+text count once, so that a text copied often does not pass for the bulk. Length alone rejects no text that
+has ``MIN_WORDS``; the other statistics are taken per word.
 
 Steps run as Spark aggregates over all rows and all groups at once. What is
 gathered is one small record per group, never the rows of a group.
@@ -35,7 +36,7 @@ BROADCAST_GROUPS = 50_000
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Least standard deviation of each vector entry, so that a statistic that is
 #: zero for nearly all texts of a source does not reject small values.
-FLOORS = [0.5, 0.05, 0.5, 1.0, 1.0]
+FLOORS = [0.05, 0.5, 1.0, 1.0]
 #: Least spread of a source's bulk, as a share of a normal distribution's, so
 #: that a source of nearly equal texts does not undo ``FLOORS``.
 LEAST_SPREAD = 0.5
@@ -85,11 +86,11 @@ def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def _vector(stats: str = "_stats") -> list[Column]:
-    """The transformed statistics: sizes on a log scale, counts as shares."""
+    """Characters per word and counts as shares of the words, on a log scale."""
     n = F.greatest(F.col(f"{stats}.n_words"), F.lit(1))
     share = lambda name: F.log1p(100.0 * F.col(f"{stats}.{name}") / n)
     return [
-        F.log(n.cast("double")), F.log1p(F.col(f"{stats}.word_chars") / n),
+        F.log1p(F.col(f"{stats}.word_chars") / n),
         share("n_symbols"), share("n_dup_lines"), share("n_repeat_words"),
     ]
 
