@@ -4,7 +4,8 @@ Three patterns find credentials of known shape. Other long strings of code
 characters are candidates: a window slides over each, and its Shannon entropy
 is kept up to date from the counts of the character that enters and the one
 that leaves. Stretches whose windows are too random for their character class
-are secrets too, unless an allow-list pattern explains the whole candidate.
+are secrets too, unless an allow-list pattern explains the whole candidate or
+it is a name made of words, which common pairs of letters tell from random ones.
 
 Everything happens within a document's own row, so nothing is shuffled.
 Positions count code points, and ends are exclusive.
@@ -29,15 +30,28 @@ HEX = "(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least bits per character of a window that is a secret, by character class.
-HEX_BITS, CODE_BITS = 3.0, 3.8
-#: Long strings that are no secrets: words and dashed names, numbers, UUIDs
-#: and paths of words.
+#: ``PLAIN_BITS`` is for letters only and for digits with letters of one case,
+#: such as base32; 99 % of random windows of these classes have more.
+HEX_BITS, PLAIN_BITS, CODE_BITS = 3.0, 3.1, 3.8
+PLAIN = "^([A-Za-z+/_=-]+|[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$"
+#: Long strings that are no secrets: numbers, UUIDs and the alphabet.
 ALLOWED = (
-    "[A-Za-z_/=+-]+",
     "[0-9_/=+-]+",
     "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
-    "/?([A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}",
+    "(?i)(abcdefghijklmnopqrstuvwxyz)+",
 )
+#: Words, dashed names and paths, which are no secrets if they look like words.
+NAME = "^([A-Za-z_/=+-]+|/?([A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4})$"
+#: The letters that often follow each letter in European languages. They make up
+#: over 90 % of the pairs in words and about 40 % of those in random letters.
+FOLLOWERS = {
+    "a": "bcdfgiklmnprstuvwy", "b": "aeiloru", "c": "aehikloqrtu", "d": "adeiorsu", "e": "abcdefghilmnprstuvwxz",
+    "f": "aefilortu", "g": "aehilnoru", "h": "aeilmnortu", "i": "abcdefgklmnoprstvz", "j": "aeou", "k": "aeilnorst",
+    "l": "adeiklostuy", "m": "abeimopu", "n": "acdefgiknostuvz", "o": "bcdfgiklmnoprstuvwy", "p": "aefhiloprtu",
+    "q": "u", "r": "abcdegiklmnorstuvy", "s": "acehiklmopqstuw", "t": "aehilorstuyz", "u": "abcdefgilmnprstx",
+    "v": "aeior", "w": "aehinor", "x": "aept", "y": "eos", "z": "aeotu",
+}
+WORD_PERCENT = 70
 
 
 def _placed(text: Column, pattern: str, kind: str, found: Column, wanted: Column | None = None) -> Column:
@@ -80,6 +94,16 @@ def _surprise(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
 
+def _like_words(text: Column) -> Column:
+    """Whether the letter pairs of ``text``, and of each long part of it without
+    separators, are mostly common ones."""
+    common = "(?i)(?=" + "|".join(f"{a}[{b}]" for a, b in FOLLOWERS.items()) + ")"
+    parts = F.concat(F.array(text), F.regexp_extract_all(text, F.lit(f"[A-Za-z0-9]{{{WINDOW},}}"), F.lit(0)))
+    return F.forall(parts, lambda p: (
+        100 * F.regexp_count(p, F.lit(common)) >= WORD_PERCENT * F.regexp_count(p, F.lit("(?=[A-Za-z]{2})"))
+    ))
+
+
 def _random_stretch(word: Column, bits: Column) -> Column:
     """First and last end of the windows of ``word`` with at least ``bits``
     of entropy per character; both null if there are none."""
@@ -132,7 +156,9 @@ def find_secrets(docs: DataFrame, text_column: str = "text", allowed: Sequence[s
         F.regexp_extract_all("_text", F.lit(ASSIGN), F.lit(2)), lambda v: F.char_length(v) >= ASSIGN_VALUE_CHARS
     )
     explained = "^(?:" + "|".join(f"(?:{p})" for p in allowed) + ")$" if allowed else None
-    suspects = F.transform("_random", lambda w: ~w.rlike(explained) if explained else F.lit(True))
+    suspects = F.transform("_random", lambda w: (
+        (~w.rlike(explained) if explained else F.lit(True)) & ~(w.rlike(NAME) & _like_words(w))
+    ))
     placed = found.withColumns({
         "_base": F.concat(
             _placed(text, ASSIGN, "assign", F.col("_assign"), long_enough),
@@ -144,7 +170,10 @@ def find_secrets(docs: DataFrame, text_column: str = "text", allowed: Sequence[s
 
     def stretch(span: Column) -> Column:
         word = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        ends = _random_stretch(word, F.when(word.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(CODE_BITS))
+        bits = F.when(word.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(
+            word.rlike(PLAIN) & ~_like_words(word), PLAIN_BITS
+        ).otherwise(CODE_BITS)
+        ends = _random_stretch(word, bits)
         return F.transform(F.array(ends), lambda e: _span(
             span["start"] + e["first"] - WINDOW, "entropy", span["start"] + e["last"]
         ))[0]
