@@ -1,15 +1,15 @@
-"""SimHash near-duplicate groups by multi-index hashing.
+"""SimHash near-duplicate groups by values that lie between fingerprints.
 
 Two fingerprints within ``max_bits`` differing bits always have a value
 between them that is at most half that far from both. So every distinct
-fingerprint enumerates the small Hamming ball around it, segment by segment
-(with two bits allowed: each single bit flipped), and looks up each value in
-one table of all balls. Fingerprints that meet there are linked to the
+fingerprint enumerates the small Hamming ball around it (with two bits
+allowed: each of the 64 bits flipped), and looks up each value in one table of
+all balls. Fingerprints that meet there are linked to the
 smallest one that is near enough, and the complete distance is checked.
 
-Keys keep the bits outside the changed segment, so a value is shared by at
-most as many fingerprints as a ball holds, however many near copies there
-are, and no group is ever expanded into pairs.
+Keys are whole 64-bit values, not segments, so a value is shared by at most as
+many fingerprints as a ball holds, however many near copies there are, and no
+group is ever expanded into pairs.
 """
 
 from __future__ import annotations
