@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, katz, quality, resample, secret_scan, simhash, substring_dedup, warc
+from marquee.llm import (
+    bpe, decontaminate, fill_in_middle, filter_audit, katz, quality, resample, secret_scan, simhash, substring_dedup,
+    warc,
+)
 from marquee.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -106,3 +109,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a Katz backoff model learned
     from four fifths of them, beside a smoothed unigram score."""
     return katz.score_held_out(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, alone and in
+    every order, and how many good and toxic documents go with it."""
+    return filter_audit.audit(
+        filter_audit.find_failures(_table(spark, data_dir, "documents")), _table(spark, data_dir, "labels")
+    )
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and restored
+    again, as lengths and digests."""
+    out = fill_in_middle.rearrange(_table(spark, data_dir, "documents"))
+    return out.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
