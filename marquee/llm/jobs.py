@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
-    bpe, decontaminate, fill_in_middle, filter_audit, katz, quality, resample, secret_scan, simhash, substring_dedup,
-    warc,
+    bpe, decontaminate, fill_in_middle, filter_audit, katz, packing, quality, resample, secret_scan, simhash,
+    substring_dedup, warc,
 )
 from marquee.sources.tables import table_path
 
@@ -127,3 +127,12 @@ def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training
+    sequences of 1024 tokens, with a checksum of its token ids."""
+    pieces = packing.cut_documents(_table(spark, data_dir, "documents"), vocabulary())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
