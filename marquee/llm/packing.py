@@ -32,6 +32,7 @@ CAPACITY = 1024
 END_ID = 2
 BLOCK_PIECES = 100_000
 CHUNK_PIECES = 8192
+LONG_TEXT = 1 << 20
 ISLANDS, EPOCHS, GENERATIONS = 3, 3, 40
 POPULATION, SURVIVORS = 4, 2
 
@@ -62,9 +63,7 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encode = tiktoken.Encoding(
-            "pieces", pat_str=pattern, mergeable_ranks=table.value, special_tokens={}
-        ).encode_to_numpy
+        encoding = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=table.value, special_tokens={})
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int64()), ("ids", pa.binary())])
         def finished(rows: list[tuple]) -> pa.RecordBatch:
@@ -73,7 +72,10 @@ def cut_documents(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py()), end_id).astype("<u4")
+                text = text.as_py()
+                # lists of numbers are faster to get, packed ones take a tenth of the memory
+                encode = encoding.encode_ordinary if len(text) < LONG_TEXT else encoding.encode_to_numpy
+                ids = np.append(np.asarray(encode(text), "<u4"), np.uint32(end_id))
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
