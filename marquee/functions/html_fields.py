@@ -62,6 +62,12 @@ class _TreeBuilder(HTMLParser):
             data = self.cur.children.pop() + data
         self.cur.children.append(data)
 
+    def handle_comment(self, data):
+        # a comment ends the text node before it
+        self.cur.children.append(_Node("#comment", {}, self.cur))
+
+    handle_pi = handle_decl = unknown_decl = handle_comment
+
 
 def parse(html: str) -> _Node:
     builder = _TreeBuilder()

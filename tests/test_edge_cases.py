@@ -27,6 +27,10 @@ BODIES = [
     ('{"user_id":"7\\n","item_id":2,"happened_at":5}', "bad_id"),
     ('{"user_id":1,"item_id":2,"happened_at":1700000000000000}', "bad_time"),
     ('{"user_id":1,"item_id":2,"happened_at":5.5}', "bad_time"),
+    ('{"user_id":1,"item_id":2,"happened_at":5},0] junk', "bad_json"),
+    ('{"user_id":1,"item_id":2,"happened_at":5},"end"] junk', "bad_json"),
+    ('{"user_id":1,"item_id":2,"happened_at":5}{}', "bad_json"),
+    (' {"user_id":1,"item_id":2,"happened_at":5,"x":[1,{"user_id":"a"}]}\n', None),
 ]
 
 
@@ -46,6 +50,20 @@ def test_numbers_keep_their_literal_text(spark):
     bodies = ['{"user_id":%s,"item_id":"a b"}' % n for n in ("1e3", "7.50", "7.0", "12", "true")]
     got = [r.user_id_text for r in events.decode(_log(spark, bodies)).orderBy("offset").collect()]
     assert got == ["1e3", "7.50", "7.0", "12", None]
+    bodies = [
+        '{"x":{"user_id":5.5},"user_id":7.5,"item_id":-0.10}',
+        '{"note":"user_id\\": 1.5, \\"item_id\\":2.5","user_id": 7.25 ,"item_id":"3.50"}',
+    ]
+    got = [(r.user_id_text, r.item_id_text) for r in events.decode(_log(spark, bodies)).orderBy("offset").collect()]
+    assert got == [("7.5", "-0.10"), ("7.25", "3.50")]
+
+
+def test_filter_on_the_reason_does_not_repeat_the_parser(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = events.accepted(events.validate_log(_log(spark, ["{}"])))._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    # every use of the parser takes the body's digest twice
+    assert plan.count("md5(") == 2
 
 
 def test_bad_messages_do_not_stop_the_stream(spark):
@@ -84,6 +102,8 @@ def test_enrich_job_returns_what_the_operator_does(spark, sf0001):
 def test_deep_pages_and_stray_signs_are_parsed():
     page = "<p>" * 5000 + "<div><span>Japanese:</span> a < b & c <br> d</div>"
     assert page_fields(page) == (["a < b & c", "d"], [], "")
+    page = "<div><span>Japanese:</span> a<!-- x -->b<?pi?>c <span>Aired:</span><!----> 2009</div>"
+    assert page_fields(page) == (["a", "b", "c", "2009"], ["2009"], "")
 
 
 def test_empty_catalog_gives_no_recommendations(spark, sf0001):
