@@ -60,6 +60,19 @@ def cooccurrence_edges(ratings_df: DataFrame, above: int = ratings.LIKE_ABOVE, c
     return both.select("e.src", "e.dst", F.col("e.weight").cast("long").alias("weight"))
 
 
+def action_edges(events: DataFrame) -> DataFrame:
+    """``src, dst, weight``: how often users went from one title to another.
+
+    A user's events, of all topics together, follow each other by
+    ``happened_at, topic, partition, offset``; two in a row on the same title
+    are no step. The graph is directed, and titles that only end histories
+    have no outgoing edge.
+    """
+    history = Window.partitionBy("user_id").orderBy("happened_at", "topic", "partition", "offset")
+    steps = events.select(F.col("item_id").alias("src"), F.lead("item_id").over(history).alias("dst"))
+    return steps.where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
+
+
 def entrance_probs(edges: DataFrame) -> DataFrame:
     """``item_id, degree, prob``: weighted degree over the total weight."""
     deg = edges.groupBy("src").agg(F.sum("weight").cast("long").alias("degree"))
@@ -114,52 +127,62 @@ def walk_tables(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     ).withColumn("hi", F.col("lo") + F.col("weight"))
     src_w = nodes.select(F.col("item_id").alias("src"), F.col("width").alias("src_width"))
     dst_n = nodes.select(F.col("item_id").alias("dst"), F.col("degree").alias("dst_degree"), F.col("width").alias("dst_width"))
-    steps = steps.join(src_w, "src").join(dst_n, "dst")
+    # a title without outgoing edges has no degree
+    steps = steps.join(src_w, "src").join(dst_n, "dst", "left")
     later = _bucketed(steps, "lo", "hi", "src_width").select(
         "src", "xb", "lo", "hi", "dst", "dst_degree", "dst_width"
     )
     return first, later
 
 
+def _enter(walks: DataFrame, first: DataFrame, step: int, seed: int) -> DataFrame:
+    """Draw a title by its degree for each walk and append it to the path."""
+    stats = first.select("total", "w0").limit(1)
+    x = F.pmod(seeded_hash(F.lit("entry"), F.col("walk_id"), F.lit(step), seed=seed), F.col("total"))
+    # one row of totals, attached by broadcast
+    drawn = walks.select("walk_id", "path").crossJoin(F.broadcast(stats)).withColumn("x", x)
+    drawn = drawn.withColumn("xb", F.expr("x div w0")).join(first.drop("total", "w0"), "xb")
+    return drawn.where("x >= lo AND x < hi").select(
+        "walk_id", F.concat("path", F.array("item_id")).alias("path"),
+        F.col("item_id").alias("cur"), F.col("degree").alias("deg"), F.col("width").alias("wid"),
+    )
+
+
 def walk_paths(
     transitions: DataFrame,
     count: int = WALKS,
     length: int = WALK_LENGTH,
     seed: int = DEFAULT_SEED,
+    restart: bool = False,
 ) -> DataFrame:
     """``walk_id, path``: ``count`` walks of ``length`` titles each.
 
-    ``transitions`` needs ``src, dst, weight`` (the co-occurrence edges).
+    ``transitions`` needs ``src, dst, weight``.
 
     Step 0 picks the title whose degree interval holds ``h('entry', w, 0) mod
     total``; step s picks the edge whose weight interval holds ``h('step', w,
-    s) mod degree``. No edges means no walks.
+    s) mod degree``. No edges means no walks. In a directed graph a walk can
+    come to a title that has no edge to follow: with ``restart`` it goes on
+    from a new entrance draw ``h('entry', w, s)``, otherwise it is left out.
     """
     spark = transitions.sparkSession
     first, later = walk_tables(transitions)
     # both are scanned once per step: save them once as Parquet tables
     first = materialize(first, "walk-first")
     later = materialize(later, "walk-later")
-    walks = spark.range(count).withColumnRenamed("id", "walk_id")
-    x0 = F.pmod(seeded_hash(F.lit("entry"), F.col("walk_id"), F.lit(0), seed=seed), F.col("total"))
-    stats = first.select("total", "w0").limit(1)
-    # one row of totals, attached by broadcast
-    state = walks.crossJoin(F.broadcast(stats)).withColumn("x", x0).withColumn("xb", F.expr("x div w0"))
-    state = state.join(first.drop("total", "w0"), "xb").where((F.col("x") >= F.col("lo")) & (F.col("x") < F.col("hi")))
-    state = state.select(
-        "walk_id", F.array(F.col("item_id")).alias("path"),
-        F.col("item_id").alias("cur"), F.col("degree").alias("deg"), F.col("width").alias("wid"),
-    )
+    walks = spark.range(count).select(F.col("id").alias("walk_id"), F.array().cast("array<bigint>").alias("path"))
+    state = _enter(walks, first, 0, seed)
     for step in range(1, length):
         x = F.pmod(seeded_hash(F.lit("step"), F.col("walk_id"), F.lit(step), seed=seed), F.col("deg"))
-        state = state.withColumn("x", x).withColumn("xb", F.expr("x div wid"))
-        side = F.broadcast(state) if count <= BROADCAST_WALKS else state
+        moving = state.withColumn("x", x).withColumn("xb", F.expr("x div wid"))
+        side = F.broadcast(moving) if count <= BROADCAST_WALKS else moving
         joined = side.join(later, (side.cur == later.src) & (side.xb == later.xb))
         joined = joined.where((F.col("x") >= F.col("lo")) & (F.col("x") < F.col("hi")))
-        state = joined.select(
+        moved = joined.select(
             "walk_id", F.concat(F.col("path"), F.array(F.col("dst"))).alias("path"),
             F.col("dst").alias("cur"), F.col("dst_degree").alias("deg"), F.col("dst_width").alias("wid"),
         )
+        state = moved.unionByName(_enter(state.where("deg is null"), first, step, seed)) if restart else moved
         if step % CHECKPOINT_EVERY == 0 and step < length - 1:
             state = cut_lineage(state)
     return state.select("walk_id", "path")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, lsh, ratings, recall
+from marquee.operators import catalog, lsh, ranking, ratings, recall
 from marquee.operators.embeddings import history_means, user_means
-from marquee.plans.events_jobs import EVENT_BACKFILL_SQL, refreshed_events
+from marquee.plans.events_jobs import EVENT_BACKFILL_SQL, refreshed_events, stored_events
+from marquee.plans.recall_jobs import RECALL_HIGH_RATED_SQL, RECALL_POPULAR_SQL
 from marquee.plans.recommend import DETAIL_COLUMNS, popularity_lists
-from marquee.session import by_key, scratch_path
+from marquee.session import by_key, materialize, scratch_path
 from marquee.sources import tables
 from marquee.sources import vector_store as vs
 
@@ -189,6 +190,52 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(spark, data_dir)
 
 
+def _candidates(lists: DataFrame, *kept: str) -> DataFrame:
+    """One row per request and recalled title, in recall order from 0."""
+    return recall.union_lists(lists, _ORDER, "cands").select(
+        "query_id", "user_id", *kept, F.posexplode("cands").alias("pos", "item_id")
+    )
+
+
+def preference_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's recalled titles, those nearest the user's vector first.
+
+    The twenty best are kept. Requests of users without a usable vector get
+    the first recalled titles, without a score.
+    """
+    store = _store(spark, data_dir)
+    found = materialize(_candidates(recall_lists(spark, data_dir)), "recalled-titles")
+    scores = ranking.preference_scores(found, vs.user_vectors(store), vs.item_vectors(store))
+    return ranking.rank_by_preference(found, scores)
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requests whose user later opened a title of the list, for
+    every recall list and for random and preference ranking, apart for users
+    with and without a vector."""
+    store = _store(spark, data_dir)
+    users = vs.user_vectors(store)
+    times = tables.rec_requests(spark, data_dir, "recommend").where("user_id is not null").select("query_id", "requested_at")
+    lists = recall.rank_list(
+        recall.union_lists(recall_lists(spark, data_dir), _ORDER, "cands"), "cands", "random_items"
+    ).join(times, "query_id").join(users.select(F.col("id").alias("user_id"), F.lit(True).alias("has_vector")), "user_id", "left")
+    sources = [*_ORDER, ("random_items", "random")]
+    found = materialize(lists.select(
+        "query_id", "user_id", "requested_at", F.coalesce("has_vector", F.lit(False)).alias("has_vector"),
+        *(c for c, _ in sources), F.posexplode("cands").alias("pos", "item_id"),
+    ).select(
+        "query_id", "user_id", "requested_at", "has_vector", "pos", "item_id",
+        *(F.coalesce(F.array_contains(c, F.col("item_id")), F.lit(False)).alias(name) for c, name in sources),
+    ), "recalled-titles")
+    scores = ranking.preference_scores(found, users, vs.item_vectors(store))
+    names = [F.when(F.col(name), name) for _, name in sources]
+    names.append(F.when(F.col("place") <= recall.LIST_SIZE, "preference"))
+    listed = ranking.preference_places(found, scores).withColumn("lists", F.array_compact(F.array(*names)))
+    return ranking.hit_rates(listed, stored_events(spark, data_dir), ["has_vector"]).select(
+        "list", "has_vector", "n_requests", "n_hits", "hit_rate"
+    )
+
+
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty recommended titles with details for every recommend request."""
     slots = _ranked(spark, data_dir)
@@ -328,8 +375,6 @@ FROM rec_requests r JOIN n ON r.user_id = n.user_id WHERE r.kind = 'recommend'
 
 
 def _union_sql() -> str:
-    from marquee.plans.recall_jobs import RECALL_HIGH_RATED_SQL, RECALL_POPULAR_SQL
-
     return f"""
 WITH lists AS (
   SELECT query_id, 1 AS src, pos, item_id FROM ({RECALL_USER_EMBEDDING_SQL})
@@ -395,3 +440,38 @@ d AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, neighbour_id) AS pos FROM d)
 SELECT item_id, CAST(pos AS INT) AS pos, neighbour_id, cosine FROM r WHERE pos <= 20
 """
+
+PREFERENCE_RANKING_SQL = f"""
+WITH n AS (
+  SELECT kind, id, CAST(vector AS DOUBLE[]) AS v, sqrt(list_sum(list_transform(vector, lambda x: CAST(x AS DOUBLE) * x))) AS norm
+  FROM ({EMBEDDING_TEXT_IMPORT_SQL}) WHERE vector IS NOT NULL
+),
+u AS (SELECT c.*, r.user_id FROM ({RECALL_UNION_SQL}) c JOIN rec_requests r USING (query_id)),
+s AS (
+  SELECT u.query_id, u.item_id, u.pos AS o,
+         list_sum(list_transform(range(1, 129), lambda i: a.v[i] * b.v[i])) / (a.norm * b.norm) AS score
+  FROM u LEFT JOIN (SELECT * FROM n WHERE kind = 'user' AND norm > 0) a ON a.id = u.user_id
+         LEFT JOIN (SELECT * FROM n WHERE kind = 'item' AND norm > 0) b ON b.id = u.item_id
+),
+p AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC NULLS LAST, o) AS pos FROM s)
+SELECT query_id, CAST(pos AS INT) AS pos, item_id, score FROM p WHERE pos <= 20
+"""
+
+RECOMMENDATION_HIT_RATE_SQL = f"""
+WITH l AS (
+  SELECT 'user_embedding' AS list, query_id, item_id FROM ({RECALL_USER_EMBEDDING_SQL})
+  UNION ALL SELECT 'random', query_id, item_id FROM ({RANK_CANDIDATES_SQL})
+  UNION ALL SELECT 'preference', query_id, item_id FROM ({PREFERENCE_RANKING_SQL})
+  UNION ALL SELECT 'popular', query_id, item_id FROM ({RECALL_POPULAR_SQL})
+  UNION ALL SELECT 'high_rated', query_id, item_id FROM ({RECALL_HIGH_RATED_SQL})
+),
+e AS ({EVENT_BACKFILL_SQL}),
+h AS (
+  SELECT l.list, l.query_id, r.user_id IN ({_stored_sql("user").replace("id, vector", "id", 1)}) AS has_vector,
+         bool_or(coalesce(e.happened_at > r.requested_at, false)) AS hit
+  FROM l JOIN rec_requests r USING (query_id) LEFT JOIN e ON e.user_id = r.user_id AND e.item_id = l.item_id
+  WHERE r.user_id IS NOT NULL GROUP BY ALL
+)
+SELECT list, has_vector, count(*) AS n_requests, count(*) FILTER (hit) AS n_hits, count(*) FILTER (hit) / count(*) AS hit_rate
+FROM h GROUP BY list, has_vector
+"""
