@@ -87,16 +87,23 @@ def _train(titles: pa.Table, pairs: pa.Table, passes: int, rate: float, seed: in
         weight = pairs["n"].to_numpy().astype(np.float32)
         noise = np.cumsum(titles["visits"].to_numpy()[split:] ** 0.75)
         rng = np.random.default_rng([seed, *map(int, ids[:1] % 2**32)])
+        first = np.flatnonzero(np.diff(src, prepend=-1))
+        sizes = np.diff(first, append=len(src))
         for _ in range(passes):
-            for chosen in np.array_split(rng.permutation(len(src)), -(-len(src) // BATCH)):
-                a, b, w = src[chosen], dst[chosen], weight[chosen][:, None]
+            # all pairs of a title stand together, so it meets the noise once a step
+            turn = rng.permutation(len(first))
+            order = np.repeat(first[turn] - (np.cumsum(sizes[turn]) - sizes[turn]), sizes[turn]) + np.arange(len(src))
+            for chosen in np.array_split(order, -(-len(order) // BATCH)):
+                a, b, w = src[chosen], dst[chosen], weight[chosen]
+                starts = np.flatnonzero(np.diff(a, prepend=-1))
                 far = np.searchsorted(noise, rng.random(NOISE_TITLES) * noise[-1], side="right").clip(max=len(noise) - 1)
                 mine, near, rest = own[a], other[b], other[far]
-                pull = (_sigmoid(np.einsum("ij,ij->i", mine, near))[:, None] - 1) * w
-                push = _sigmoid(mine @ rest.T) * (w * np.float32(NOISE_WEIGHT / NOISE_TITLES))
-                _add_rows(own, energy[:split], a, pull * near + push @ rest, rate)
+                pull = ((_sigmoid(np.einsum("ij,ij->i", mine, near)) - 1) * w)[:, None]
+                titled = own[a[starts]]
+                push = _sigmoid(titled @ rest.T) * (np.add.reduceat(w, starts) * np.float32(NOISE_WEIGHT / NOISE_TITLES))[:, None]
+                _add_rows(own, energy[:split], a[starts], np.add.reduceat(pull * near, starts, axis=0) + push @ rest, rate)
                 _add_rows(
-                    other, energy[split:], np.concatenate([b, far]), np.concatenate([pull * mine, push.T @ mine]), rate
+                    other, energy[split:], np.concatenate([b, far]), np.concatenate([pull * mine, push.T @ titled]), rate
                 )
     rows = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, dim, dtype=np.int32), pa.array(vectors.reshape(-1)))
     return titles.set_column(4, "vector", rows).set_column(5, "energy", pa.array(energy))
