@@ -102,6 +102,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` until ``release`` is called."""
+    sc = df.sparkSession.sparkContext
+    sc._marquee_kept = [*getattr(sc, "_marquee_kept", []), df.persist(StorageLevel.MEMORY_AND_DISK)]
+    return df
+
+
+def release(spark: SparkSession) -> None:
+    """Drop what operators keep cached for results that are written by now.
+
+    A result that is read again later is still right; it is computed anew.
+    """
+    sc = spark.sparkContext
+    for df in getattr(sc, "_marquee_kept", []):
+        df.unpersist()
+    sc._marquee_kept = []
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its input has fewer
     partitions than there are cores, as a small input file gives; large
