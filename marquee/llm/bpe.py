@@ -26,12 +26,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from marquee.llm.words import whole_text
-from marquee.session import ship_package
+from marquee.llm.words import give_back_memory, whole_text
+from marquee.session import keep, ship_package
 
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,6 +120,8 @@ def _split_into_blocks(pattern: str, buckets: int, block_chars: int):
                     block += 1
         if doc_ids:
             yield from finished(number, doc_ids, sequences)
+        del number, doc_ids, sequences
+        give_back_memory()
 
     return split
 
@@ -156,6 +158,7 @@ def _encode_words(ranks, pattern: str):
                 ("block", pa.int64()), ("bucket", pa.int32()), ("check", pa.int64()),
                 ("n_words", pa.int32()), ("n_ids", pa.int32()), ("counts", pa.binary()), ("ids", pa.binary()),
             ]))
+        give_back_memory()
 
     return encode
 
@@ -204,7 +207,9 @@ def encode(
     One row per input row, repeated and null ids included; a null text is
     read as empty and has no ids. Other columns are left out. The input must
     give the same rows again when a task is retried, as saved tables do; if
-    it does not, the job fails instead of mixing words up.
+    it does not, the job fails instead of mixing words up. The split texts
+    stay cached until ``session.release`` is called, best once the result is
+    written.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -212,8 +217,8 @@ def encode(
     parts = (
         docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
         .mapInArrow(_split_into_blocks(pattern, buckets, block_chars), _PARTS)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    keep(parts)
     answers = (
         parts.where("bucket >= 0").select("block", "bucket", "n_words", "sizes", "words", "checks")
         .repartition(buckets, "bucket")
@@ -226,7 +231,8 @@ def encode(
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids") -> DataFrame:
-    """``encoded`` with one more column, ``decoded``: the bytes of its ids.
+    """``encoded`` with one more column, ``decoded``: the bytes of its ids. A
+    column of this name that was there before is replaced.
 
     Each id is looked up in the vocabulary's table of token bytes, which is
     as small as the vocabulary and sent to every task. Null ids decode to no
@@ -235,6 +241,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids")
     spark = encoded.sparkSession
     ship_package(spark)
     table = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    encoded = encoded.select(*(F.col(f"`{c}`") for c in encoded.columns if c.lower() != "decoded"))
     at = encoded.columns.index(ids_column)
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,5 +255,4 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids")
                 [*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"]
             )
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(join_bytes, f"{fields}, decoded binary")
+    return encoded.mapInArrow(join_bytes, StructType([*encoded.schema, StructField("decoded", BinaryType())]))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import whole_text
+from marquee.llm.words import packed, unpacked, whole_text
 from marquee.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -154,12 +154,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage."""
-    found = find_benchmark_passages(docs, benchmark, id_column, text_column).select(
-        F.col("doc_id").alias("_leak_id"), F.col("text_key").alias("_leak_key")
-    ).distinct()
-    return docs.join(
-        found,
-        F.col(f"`{id_column}`").eqNullSafe(F.col("_leak_id"))
-        & (F.xxhash64(whole_text(text_column)) == F.col("_leak_key")),
-        "left_anti",
-    )
+    found = cut_lineage(find_benchmark_passages(docs, benchmark, id_column, text_column).select(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "text_key"
+    ).distinct())
+    few = found.count() <= BROADCAST_ANCHORS
+    own_id = F.col(f"`{id_column}`").cast("string")
+    return docs.select(
+        packed(docs), own_id.isNull().alias("no_id"), F.coalesce(own_id, F.lit("")).alias("id"),
+        F.xxhash64(whole_text(text_column)).alias("text_key"),
+    ).join(F.broadcast(found) if few else found, ["no_id", "id", "text_key"], "left_anti").select(*unpacked(docs))

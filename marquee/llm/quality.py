@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.llm.words import RollingHash, whole_text, word_hashes
+from marquee.llm.words import RollingHash, give_back_memory, packed, unpacked, word_hashes
 from marquee.session import cut_lineage, ship_package
 
 MIN_WORDS = 50
@@ -69,23 +70,26 @@ def text_statistics(text: str, trigrams: RollingHash) -> tuple[int, int, int, in
     )
 
 
-def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with one struct column more, ``_stats``, holding ``STATISTICS``."""
+def _with_statistics(docs: DataFrame, text_column: str) -> DataFrame:
+    """``row`` with all columns of ``docs``, and ``stats`` with ``STATISTICS``."""
     ship_package(docs.sparkSession)
     at = docs.columns.index(text_column)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams = RollingHash(3, 0x9E3779B97F4A7C15)
+        kind = pa.struct([(s, pa.int64()) for s in STATISTICS])
         for batch in batches:
-            rows = [dict(zip(STATISTICS, text_statistics(t.as_py() or "", trigrams))) for t in batch.column(at)]
-            kind = pa.struct([(s, pa.int64()) for s in STATISTICS])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, "_stats"])
+            texts = batch.column(0).field(at)
+            rows = [dict(zip(STATISTICS, text_statistics(t.as_py() or "", trigrams))) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], ["row", "stats"])
+        give_back_memory()
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(add, f"{fields}, _stats struct<{', '.join(f'{s}: bigint' for s in STATISTICS)}>")
+    rows = docs.select(packed(docs))
+    stats = StructType([StructField(s, LongType()) for s in STATISTICS])
+    return rows.mapInArrow(add, StructType([*rows.schema, StructField("stats", stats)]))
 
 
-def _vector(stats: str = "_stats") -> list[Column]:
+def _vector(stats: str = "stats") -> list[Column]:
     """Characters per word and counts as shares of the words, on a log scale."""
     n = F.greatest(F.col(f"{stats}.n_words"), F.lit(1))
     share = lambda name: F.log1p(100.0 * F.col(f"{stats}.{name}") / n)
@@ -95,7 +99,7 @@ def _vector(stats: str = "_stats") -> list[Column]:
     ]
 
 
-def _failed(stats: str = "_stats") -> Column:
+def _failed(stats: str = "stats") -> Column:
     n = F.col(f"{stats}.n_words")
     return (n < MIN_WORDS) | (100 * F.col(f"{stats}.n_repeat_words") > MAX_REPEAT_PERCENT * n)
 
@@ -165,7 +169,7 @@ def _chi_square(share: float, size: int = SIZE) -> float:
 def fit_outlier_limits(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     """MCD estimates for every language and source.
 
-    ``rows`` holds ``lang``, ``source``, ``_stats`` and ``_text_key``, which is
+    ``rows`` holds ``lang``, ``source``, ``stats`` and ``text_key``, which is
     equal for equal texts; only distinct texts that pass the fixed limits are
     used. Languages' sources with under
     ``MIN_GROUP_ROWS`` rows are pooled by language, and what is then still
@@ -175,7 +179,7 @@ def fit_outlier_limits(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     """
     rows = cut_lineage(rows.where(~_failed()).select(
         F.to_json(F.struct("lang")).alias("lang"), F.to_json(F.struct("lang", "source")).alias("source"),
-        "_text_key", F.array(*_vector()).alias("x"),
+        "text_key", F.array(*_vector()).alias("x"),
     ).distinct())
     sizes = rows.groupBy("lang", "source").count()
     small = F.col("count") < MIN_GROUP_ROWS
@@ -205,23 +209,24 @@ def fit_outlier_limits(rows: DataFrame, steps: int = STEPS) -> DataFrame:
 
 
 def judge(docs: DataFrame, text_column: str = "text", confidence: float = CONFIDENCE) -> DataFrame:
-    """``docs`` with ``_stats``, ``_failed`` (fixed limits) and ``_kept``.
+    """``docs`` with ``_stats``, ``_failed`` (fixed limits) and ``_kept``, which
+    replace columns of these names.
 
     ``docs`` needs columns ``lang`` and ``source``. A null text counts as
     empty and fails for want of words. A text passes if it passes the fixed
     limits and lies within the distance that a normally distributed text
     would exceed with probability ``1 - confidence``.
     """
-    marked = with_statistics(docs, text_column)
-    keyed = marked.select("lang", "source", "_stats", F.xxhash64(F.col(f"`{text_column}`")).alias("_text_key"))
-    limits = fit_outlier_limits(keyed).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), "centre", "inverse", "scale"
-    )
+    marked = _with_statistics(docs, text_column)
+    lang, source = F.col("row.lang").alias("lang"), F.col("row.source").alias("source")
+    limits = fit_outlier_limits(
+        marked.select(lang, source, "stats", F.xxhash64(F.col(f"row.`{text_column}`")).alias("text_key"))
+    ).select(F.col("source").alias("group"), "centre", "inverse", "scale")
     few = limits.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
     near = _distance(_vector()) * F.col("scale") <= _chi_square(confidence)
-    return marked.withColumn("_key", F.to_json(F.struct("lang", "source"))).join(
-        F.broadcast(limits) if few else limits, F.col("_key") == F.col("_source"), "left"
+    return marked.withColumn("group", F.to_json(F.struct(lang, source))).join(
+        F.broadcast(limits) if few else limits, "group", "left"
     ).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "_stats", _failed().alias("_failed"),
+        *unpacked(docs, "_stats", "_failed", "_kept"), F.col("stats").alias("_stats"), _failed().alias("_failed"),
         (~_failed() & F.coalesce(near, F.lit(False))).alias("_kept"),
     )

@@ -13,12 +13,13 @@ Positions count code points, and ends are exclusive.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import whole_text
+from marquee.llm.words import packed, unpacked, whole_text
 
 KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = (
@@ -29,6 +30,9 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Long strings are read in pieces of so many characters.
+PIECE = 64
+GAINS = [(c + 1) * math.log2(c + 1) - (c * math.log2(c) if c else 0.0) for c in range(WINDOW)]
 #: Least bits per character of a window that is a secret, by character class.
 #: ``PLAIN_BITS`` is for letters only and for digits with letters of one case,
 #: such as base32; 99 % of random windows of these classes have more.
@@ -89,11 +93,6 @@ def _no_spans() -> Column:
     return F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
 
-def _surprise(count: Column) -> Column:
-    """A character's part, ``c * log2(c)``, of a window's sum."""
-    return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
-
-
 def _like_words(text: Column) -> Column:
     """Whether the letter pairs of ``text``, and of each long part of it without
     separators, are mostly common ones."""
@@ -104,88 +103,105 @@ def _like_words(text: Column) -> Column:
     ))
 
 
-def _random_stretch(word: Column, bits: Column) -> Column:
-    """First and last end of the windows of ``word`` with at least ``bits``
+def _random_ends(piece: Column, bits: Column) -> Column:
+    """First and last end of the windows of ``piece`` with at least ``bits``
     of entropy per character; both null if there are none."""
-    def count(char: Column, window: Column) -> Column:
-        return F.char_length(window) - F.char_length(F.replace(window, char, F.lit("")))
+    # a window's entropy follows from the sum of c * log2(c) over the counts c
+    # of its characters, which grows by GAINS[c] when a character comes again
+    gains = F.array(*map(F.lit, GAINS))
 
-    def step(state: Column, at: Column) -> Column:
+    def change(at: Column) -> Column:
         full = at > WINDOW
         kept_from = F.when(full, at - WINDOW + 1).otherwise(1)
-        kept = F.substring(word, kept_from, at - kept_from)
-        leaving = count(F.substring(word, at - WINDOW, F.lit(1)), kept)
-        entering = count(F.substring(word, at, F.lit(1)), kept)
-        total = (
-            state["sum"]
-            - F.when(full, _surprise(leaving + 1) - _surprise(leaving)).otherwise(0.0)
-            + _surprise(entering + 1) - _surprise(entering)
-        )
-        high = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= bits)
+        kept = F.substring(piece, kept_from, at - kept_from)
+        among_kept = lambda place: F.get(gains, (
+            F.char_length(kept) - F.char_length(F.replace(kept, F.substring(piece, place, F.lit(1)), F.lit("")))
+        ))
+        return among_kept(at) - F.when(full, among_kept(at - WINDOW)).otherwise(0.0)
+
+    def step(state: Column, change: Column) -> Column:
+        at, total = state["at"] + 1, state["sum"] + change
+        high = (at >= WINDOW) & (total <= WINDOW * (math.log2(WINDOW) - bits))
         return F.struct(
-            total.alias("sum"),
+            at.alias("at"), total.alias("sum"),
             F.when(high, F.coalesce(state["first"], at)).otherwise(state["first"]).alias("first"),
             F.when(high, at).otherwise(state["last"]).alias("last"),
         )
 
-    start = F.struct(
-        F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last")
-    )
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(word)), start, step)
+    none = F.lit(None).cast("int")
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum"), none.alias("first"), none.alias("last"))
+    return F.aggregate(F.transform(F.sequence(F.lit(1), F.char_length(piece)), change), start, step)
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """``docs`` with one more column, ``secrets``: the spans found.
+def _random_stretch(word: Column, bits: Column) -> Column:
+    """``_random_ends`` of a string of any length, in time proportional to it.
 
-    A span is a struct of ``start``, ``kind`` (a place in ``KINDS``) and
-    ``end``; spans are sorted and may overlap. ``assign`` is a value of six or
-    more characters assigned to a name such as *password*, ``access`` an
-    access key id, ``hex`` a long hexadecimal number. ``entropy`` spans are
-    stretches of other strings that look random; what one span of a known
-    shape covers is not reported again. Null and empty texts have no secrets.
+    The string is read in pieces that overlap by all but one character of a
+    window, so every window lies whole in one piece.
     """
-    text = F.col("_text")
-    found = docs.withColumn("_text", whole_text(text_column)).withColumns({
-        "_assign": F.regexp_extract_all("_text", F.lit(ASSIGN), F.lit(0)),
-        "_access": F.when(F.contains(text, F.lit("AKIA")), F.regexp_extract_all("_text", F.lit(ACCESS), F.lit(0)))
+    pieces = F.regexp_extract_all(word, F.lit(f"(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    ends = F.transform(pieces, lambda piece, k: F.struct(_random_ends(piece, bits).alias("at"), (PIECE * k).alias("before")))
+    return F.struct(
+        F.array_min(F.transform(ends, lambda e: e["at"]["first"] + e["before"])).alias("first"),
+        F.array_max(F.transform(ends, lambda e: e["at"]["last"] + e["before"])).alias("last"),
+    )
+
+
+def _spans(rows: DataFrame, allowed: Sequence[str]) -> DataFrame:
+    """``row`` and ``text`` of every row, with the spans found in the text."""
+    text = F.col("text")
+    found = rows.withColumns({
+        "assign": F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(0)),
+        "access": F.when(F.contains(text, F.lit("AKIA")), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)))
         .otherwise(F.array().cast("array<string>")),
-        "_hex": F.regexp_extract_all("_text", F.lit(HEX), F.lit(0)),
-        "_random": F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0)),
+        "hex": F.regexp_extract_all("text", F.lit(HEX), F.lit(0)),
+        "long": F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
     })
     long_enough = F.transform(
-        F.regexp_extract_all("_text", F.lit(ASSIGN), F.lit(2)), lambda v: F.char_length(v) >= ASSIGN_VALUE_CHARS
+        F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), lambda v: F.char_length(v) >= ASSIGN_VALUE_CHARS
     )
     explained = "^(?:" + "|".join(f"(?:{p})" for p in allowed) + ")$" if allowed else None
-    suspects = F.transform("_random", lambda w: (
+    found = found.withColumn("suspect", F.transform("long", lambda w: (
         (~w.rlike(explained) if explained else F.lit(True)) & ~(w.rlike(NAME) & _like_words(w))
-    ))
+    )))
     placed = found.withColumns({
-        "_base": F.concat(
-            _placed(text, ASSIGN, "assign", F.col("_assign"), long_enough),
-            _placed(text, ACCESS, "access", F.col("_access")),
-            _placed(text, HEX, "hex", F.col("_hex")),
+        "base": F.concat(
+            _placed(text, ASSIGN, "assign", F.col("assign"), long_enough),
+            _placed(text, ACCESS, "access", F.col("access")),
+            _placed(text, HEX, "hex", F.col("hex")),
         ),
-        "_suspects": _placed(text, CANDIDATE, "entropy", F.col("_random"), suspects),
+        "places": _placed(text, CANDIDATE, "entropy", F.col("long"), F.col("suspect")),
+        "words": F.filter("long", lambda w, k: F.get("suspect", k)),
     })
 
-    def stretch(span: Column) -> Column:
-        word = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        bits = F.when(word.rlike("^[0-9a-fA-F]+$"), HEX_BITS).when(
-            word.rlike(PLAIN) & ~_like_words(word), PLAIN_BITS
-        ).otherwise(CODE_BITS)
-        ends = _random_stretch(word, bits)
-        return F.transform(F.array(ends), lambda e: _span(
-            span["start"] + e["first"] - WINDOW, "entropy", span["start"] + e["last"]
-        ))[0]
-
-    random = F.when(F.size("_suspects") > 0, F.transform("_suspects", stretch)).otherwise(_no_spans())
-    measured = placed.withColumn("_stretches", random)
-    new = F.filter("_stretches", lambda s: s["start"].isNotNull() & ~F.exists(
-        "_base", lambda b: (b["start"] <= s["start"]) & (b["end"] >= s["end"])
+    # each transform settles a value that the next one reads many times
+    limits = F.transform("words", lambda w: F.struct(w.alias("word"), F.when(
+        w.rlike("^[0-9a-fA-F]+$"), HEX_BITS
+    ).when(w.rlike(PLAIN) & ~_like_words(w), PLAIN_BITS).otherwise(CODE_BITS).alias("bits")))
+    ends = F.transform(limits, lambda w: _random_stretch(w["word"], w["bits"]))
+    stretches = F.zip_with("places", ends, lambda s, e: _span(
+        s["start"] + e["first"] - WINDOW, "entropy", s["start"] + e["last"]
     ))
-    return measured.select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.array_sort(F.concat("_base", new)).alias("secrets")
-    )
+    measured = placed.withColumn("stretches", F.when(F.size("places") > 0, stretches).otherwise(_no_spans()))
+    new = F.filter("stretches", lambda s: s["start"].isNotNull() & ~F.exists(
+        "base", lambda b: (b["start"] <= s["start"]) & (b["end"] >= s["end"])
+    ))
+    return measured.select("row", "text", F.array_sort(F.concat("base", new)).alias("secrets"))
+
+
+def find_secrets(docs: DataFrame, text_column: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
+    """``docs`` with one more column, ``secrets``: the spans found. A column
+    of this name that was there before is replaced.
+
+    A span is a struct of ``start``, ``kind`` (a place in ``KINDS``) and
+    ``end``; spans are sorted and may overlap. ``assign`` is a value of six or
+    more characters assigned to a name such as *password*, ``access`` an
+    access key id, ``hex`` a long hexadecimal number. ``entropy`` spans are
+    stretches of other strings that look random; what one span of a known
+    shape covers is not reported again. Null and empty texts have no secrets.
+    """
+    found = _spans(docs.select(packed(docs), whole_text(text_column).alias("text")), allowed)
+    return found.select(*unpacked(docs, "secrets"), "secrets")
 
 
 def redact_secrets(docs: DataFrame, text_column: str = "text", marker: str = "[SECRET]") -> DataFrame:
@@ -194,11 +210,10 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", marker: str = "[S
     Overlapping secrets become one marker. Texts without secrets, null ones
     included, and all other columns stay as they are.
     """
-    text = F.col(f"`{text_column}`").cast("string")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
         apart = (span["start"] >= state["at"]) & ((span["start"] > 0) | (state["at"] == 0))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
@@ -206,8 +221,9 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", marker: str = "[S
         )
 
     cleaned = F.aggregate("secrets", start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text))
+        F.array_join(s["parts"], ""), F.substring("text", s["at"] + 1, F.char_length("text"))
     ))
-    return find_secrets(docs, text_column).withColumn(
-        text_column, F.when(F.size("secrets") > 0, cleaned).otherwise(F.col(f"`{text_column}`"))
-    ).drop("secrets")
+    found = _spans(docs.select(packed(docs), whole_text(text_column).alias("text")), ALLOWED)
+    old = F.col(f"row.`{text_column}`")
+    new = F.when(F.size("secrets") > 0, cleaned).otherwise(old).alias(text_column)
+    return found.select(*(new if c == text_column else F.col(f"row.`{c}`") for c in docs.columns))

@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.llm.components import connected_components
-from marquee.llm.words import whole_text
+from marquee.llm.words import give_back_memory, packed, unpacked, whole_text
 from marquee.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 3
@@ -144,22 +145,26 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, id_column, text_column)
     best = groups.groupBy("group").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "fingerprint")).alias("best")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")).alias("best")
     )
-    best = best.select(F.col("best.doc_id").alias("_id"), F.col("best.fingerprint").alias("_print")).distinct()
+    # without nulls, so that the join and the last step need only one shuffle of the texts
+    key = ["no_id", "id", "fingerprint"]
+    best = best.select("best.no_id", F.coalesce("best.doc_id", F.lit(0)).alias("id"), "best.fingerprint").distinct()
     ship_package(docs.sparkSession)
-    columns = docs.columns
-    text_at = columns.index(text_column)
+    at = docs.columns.index(text_column)
 
     def add_print(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint((t.as_py() or "").encode(), shingle_words) for t in batch.column(text_at)]
+            texts = batch.column(0).field(at)
+            values = [fingerprint(str(t.as_py() or "").encode(), shingle_words) for t in texts]
             prints = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns, prints], [*batch.schema.names, "_row_print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["row", "fingerprint"])
+        give_back_memory()
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    marked = docs.mapInArrow(add_print, f"{fields}, _row_print bigint")
-    kept = marked.join(
-        best, F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (F.col("_row_print") == F.col("_print"))
+    rows = docs.select(packed(docs))
+    marked = rows.mapInArrow(add_print, StructType([*rows.schema, StructField("fingerprint", LongType())]))
+    own_id = F.col(f"row.`{id_column}`").cast("long")
+    return (
+        marked.select("row", own_id.isNull().alias("no_id"), F.coalesce(own_id, F.lit(0)).alias("id"), "fingerprint")
+        .join(best, key, "left_semi").dropDuplicates(key).select(*unpacked(docs))
     )
-    return kept.dropDuplicates(["_id", "_print"]).select(*columns)

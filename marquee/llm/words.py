@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_SEED = 0
@@ -20,6 +21,27 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def packed(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct, ``row``.
+
+    Operators that return the caller's columns carry them this way, so that
+    none of them can clash with the operator's own.
+    """
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+
+
+def unpacked(docs: DataFrame, *new: str) -> list[Column]:
+    """The columns of ``docs`` again, without those that ``new`` ones replace."""
+    taken = {name.lower() for name in new}
+    return [F.col(f"row.`{name}`") for name in docs.columns if name.lower() not in taken]
+
+
+def give_back_memory() -> None:
+    """Return what Arrow keeps for later use. Python workers live on after a
+    task, and the next one may do something else."""
+    pa.default_memory_pool().release_unused()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash per word."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
