@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import bpe, decontaminate, jobs, quality, secret_scan, simhash
-from marquee.session import scratch_path
+from marquee.session import release, scratch_path
 from marquee.sources.tables import table_path
 
 
@@ -56,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES, 1):
         path = scratch_path(spark, f"corpus-stage-{number}")
         stage(spark, docs, sf_dir).write.parquet(path)
+        release(spark)
         docs = spark.read.parquet(path)
     return docs
