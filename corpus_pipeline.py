@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import bpe, decontaminate, jobs, quality, secret_scan, simhash
-from marquee.session import release, scratch_path
+from marquee.session import materialize, release, scratch_path
 from marquee.sources.tables import table_path
 
 
@@ -36,7 +36,10 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to."""
     ranks = jobs.vocabulary()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
+    # saved in between, so that an executor runs one kind of Python worker at a time
+    ids = materialize(bpe.encode(docs, ranks), "token-ids")
+    release(spark)
+    return bpe.decode(ids, ranks).selectExpr(
         "doc_id", "ids", "octet_length(ids) div 4 AS n_tokens", "cast(decoded AS string) AS text"
     )
 
