@@ -1,15 +1,13 @@
-"""Item and user vectors.
+"""User vectors, and how well item vectors follow the graph.
 
-Item vectors come from skip-gram training over random walks (Spark ML's
-Word2Vec; Barkan and Koenigstein, 2016). A user's vector is the plain mean of
-the vectors of the titles they liked, computed with Spark ML's ``Summarizer``
-aggregate, which combines partial means per partition before the shuffle, so
-a user with very many likes is not gathered into one task.
+A user's vector is the plain mean of the vectors of the titles they liked,
+computed with Spark ML's ``Summarizer`` aggregate, which combines partial means
+per partition before the shuffle, so a user with very many likes is not
+gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -80,36 +78,3 @@ def neighbour_cosines(item_vecs: DataFrame, edges: DataFrame, dim: int = VECTOR_
         "n_items", "n_edges", "edge_cosine",
         F.when(n > 1, (_dot("total", "total") - n) / (n * (n - 1))).alias("random_cosine"),
     )
-
-
-def train_item_vectors(
-    corpus: DataFrame,
-    dim: int = VECTOR_DIM,
-    window: int = 5,
-    iterations: int = 10,
-    min_count: int = 5,
-    step_size: float = 0.025,
-    seed: int = 42,
-    partitions: int = 1,
-) -> DataFrame:
-    """``item_id, vector``: skip-gram vectors for tokens seen ``min_count`` times.
-
-    ``corpus`` has ``item_ids``, an array of id strings per walk. Spark ML
-    keeps the vocabulary x dim weights on the driver while it trains.
-    """
-    w2v = Word2Vec(
-        vectorSize=dim,
-        windowSize=window,
-        maxIter=iterations,
-        minCount=min_count,
-        stepSize=step_size,
-        seed=seed,
-        numPartitions=partitions,
-        inputCol="item_ids",
-        outputCol="_unused",
-    )
-    model = w2v.fit(corpus.select("item_ids"))
-    return model.getVectors().select(
-        F.col("word").cast("long").alias("item_id"),
-        vector_to_array("vector", "float32").alias("vector"),
-    )

@@ -33,8 +33,9 @@ BLOCK_TITLES = 100_000
 BUCKET_PAIRS = 5_000_000
 
 #: pairs per step, and noise titles shared by the pairs of a step; together
-#: they weigh as much as NOISE_WEIGHT noise titles per pair
-BATCH, NOISE_TITLES, NOISE_WEIGHT = 2048, 128, 5.0
+#: they weigh as much as NOISE_WEIGHT noise titles per pair. A weight above one
+#: gives all vectors a common direction, which hides their differences.
+BATCH, NOISE_TITLES, NOISE_WEIGHT = 2048, 128, 1.0
 
 _STATE = "own boolean, id long, block int, visits double, vector array<float>, energy float"
 
@@ -43,14 +44,15 @@ def context_pairs(paths: DataFrame, window: int = WINDOW, min_count: int = MIN_C
     """Titles visited at least ``min_count`` times (``id, visits``), and how
     often two of them stand within ``window`` steps (``src, dst, n``).
 
-    ``paths`` has the array ``path`` of title ids.
+    ``paths`` has the array ``path`` of title ids. A walk that comes back to a
+    title pairs it with itself, which draws titles visited in turn together.
     """
     steps = paths.select("path", F.posexplode("path").alias("at", "src"))
     titles = steps.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("visits")).where(F.col("visits") >= min_count)
-    around = F.expr(f"slice(path, greatest(at - {window}, 0) + 1, least(at, {window}) + 1 + {window})")
-    pairs = steps.select("src", F.explode(around).alias("dst")).where("src != dst").groupBy("src", "dst").agg(
-        F.count("*").alias("n")
+    around = F.expr(
+        f"concat(slice(path, greatest(at - {window}, 0) + 1, least(at, {window})), slice(path, at + 2, {window}))"
     )
+    pairs = steps.select("src", F.explode(around).alias("dst")).groupBy("src", "dst").agg(F.count("*").alias("n"))
     known = titles.select("id")
     return titles, pairs.join(known.withColumnRenamed("id", "src"), "src", "left_semi").join(
         known.withColumnRenamed("id", "dst"), "dst", "left_semi"

@@ -63,4 +63,4 @@ def test_pairs_are_those_within_the_window(spark):
     paths = [[1, 2, 1, 3, 4, 5, 6, 7], [1, 2], [9]]
     titles, pairs = skipgram.context_pairs(spark.createDataFrame([(p,) for p in paths], "path array<long>"), window=2, min_count=2)
     assert {(r.id, r.visits) for r in titles.collect()} == {(1, 3), (2, 2)}
-    assert {(r.src, r.dst, r.n) for r in pairs.collect()} == {(1, 2, 3), (2, 1, 3)}
+    assert {(r.src, r.dst, r.n) for r in pairs.collect()} == {(1, 1, 2), (1, 2, 3), (2, 1, 3)}

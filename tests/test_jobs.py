@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, graph
-from marquee.operators.embeddings import train_item_vectors
+from marquee.operators import catalog, graph, skipgram
 from marquee.plans import graph_jobs, vectors
 from marquee.sources import tables, walk_model
 from marquee.sources import vector_store as vs
@@ -52,7 +51,7 @@ def test_planted_clusters_separate(spark):
     paths = graph.walk_paths(graph.transition_probs(edges), count=2000)
     walked = paths.select(F.explode(F.transform("path", lambda x: F.floor(x / 10))).alias("g"), "walk_id")
     assert walked.groupBy("walk_id").agg(F.countDistinct("g").alias("n")).where("n > 1").count() == 0
-    vecs = train_item_vectors(graph.walk_corpus(paths), dim=16, iterations=5, partitions=2).toPandas()
+    vecs = skipgram.train(*skipgram.context_pairs(paths), dim=16, epochs=5).toPandas()
     mat = np.stack(vecs.vector.map(np.asarray))
     unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
     sims = unit @ unit.T
@@ -110,3 +109,18 @@ def test_enrich_prefers_latest_page(spark):
 ])
 def test_jobs_run_on_odd_rows(spark, odd, job):
     assert job(spark, odd).count() >= 0
+
+
+def test_trained_store_is_saved_only_with_walks(spark):
+    models, stores = tempfile.mkdtemp(prefix="walk-model-"), tempfile.mkdtemp(prefix="vector-store-")
+    old = spark.createDataFrame([("item", 7, [1.0] * 128), ("user", 999, [2.0] * 128)], "kind string, id long, vector array<float>")
+    schema = "user_id long, item_id long, rating int"
+    # every user likes one title only, so no title is linked to another
+    assert graph_jobs.train_store(spark.createDataFrame([(1, 1, 9), (2, 2, 9)], schema), old, models, stores) is None
+    assert vs.read_current(spark, stores) is None
+    rates = spark.createDataFrame([(u, i, 9) for u in range(5) for i in (1, 2, 3)], schema)
+    assert graph_jobs.train_store(rates, old, models, stores) is not None
+    saved = {(r.kind, r.id): np.array(r.vector) for r in vs.read_current(spark, stores).collect()}
+    assert saved.keys() == {("item", i) for i in (1, 2, 3, 7)} | {("user", u) for u in [*range(5), 999]}
+    mean = np.mean([saved["item", i] for i in (1, 2, 3)], axis=0)
+    assert np.allclose(saved["user", 0], mean, atol=1e-5) and (saved["user", 999] == 2).all()
