@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.html_fields import page_fields
-from marquee.operators import catalog, events, features, graph, profile, ratings, recall
+from marquee.operators import catalog, embeddings, events, features, graph, profile, ratings, recall
 from marquee.operators.embeddings import neighbour_cosines, user_means
 from marquee.sources import vector_store as vs
 
@@ -245,3 +245,17 @@ def test_neighbour_cosines_without_vectors(spark):
     none = spark.createDataFrame([], "id long, vector array<float>")
     got = neighbour_cosines(none, spark.createDataFrame([(0, 1)], "src long, dst long"), dim=4).first()
     assert tuple(got) == (0, 0, None, None)
+
+
+def test_neighbour_cosines_do_not_depend_on_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(12, 4))
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vector array<float>")
+    edges = [(a, b) for a in range(12) for b in range(a + 1, 14) if (a + b) % 3]
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 5)
+    monkeypatch.setattr(embeddings, "PAIRS_AT_ONCE", 2)
+    got = neighbour_cosines(items, spark.createDataFrame(edges, "src long, dst long"), dim=4).first()
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    both = [(a, b) for a, b in edges if b < 12]
+    assert got.n_edges == len(both)
+    assert got.edge_cosine == pytest.approx(np.mean([unit[a] @ unit[b] for a, b in both]), abs=1e-6)
