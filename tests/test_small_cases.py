@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.html_fields import page_fields
 from marquee.operators import catalog, embeddings, events, features, graph, profile, ratings, recall
 from marquee.operators.embeddings import neighbour_cosines, user_means
+from marquee.plans import graph_jobs
 from marquee.sources import vector_store as vs
 
 TITLES = [
@@ -259,3 +260,21 @@ def test_neighbour_cosines_do_not_depend_on_blocks(spark, monkeypatch):
     both = [(a, b) for a, b in edges if b < 12]
     assert got.n_edges == len(both)
     assert got.edge_cosine == pytest.approx(np.mean([unit[a] @ unit[b] for a, b in both]), abs=1e-6)
+
+
+def test_walk_model_forms_the_pairs_once(spark, tmp_path, monkeypatch):
+    plans = []
+    save = graph_jobs.walk_model.save
+
+    def noted(transitions, entrances, *rest):
+        plans.extend(df._jdf.queryExecution().analyzed().toString() for df in (transitions, entrances))
+        return save(transitions, entrances, *rest)
+
+    monkeypatch.setattr(graph_jobs.walk_model, "save", noted)
+    transitions, entrances = graph_jobs.model_tables(spark.createDataFrame(RATINGS, RATING_SCHEMA), str(tmp_path / "model"))
+    # both tables start from saved edges, not from the users' likes
+    assert len(plans) == 2 and not any("user_id" in plan for plan in plans)
+    assert {(r.src, r.dst): r.weight for r in transitions.collect()} == {
+        (10, 20): 3, (20, 10): 3, (10, 30): 1, (30, 10): 1, (20, 30): 1, (30, 20): 1,
+    }
+    assert {r.item_id: r.degree for r in entrances.collect()} == {10: 4, 20: 4, 30: 2}
