@@ -278,3 +278,28 @@ def test_walk_model_forms_the_pairs_once(spark, tmp_path, monkeypatch):
         (10, 20): 3, (20, 10): 3, (10, 30): 1, (30, 10): 1, (20, 30): 1, (30, 20): 1,
     }
     assert {r.item_id: r.degree for r in entrances.collect()} == {10: 4, 20: 4, 30: 2}
+
+
+def test_one_users_long_history_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(events, "HISTORY_PART", 10)
+    log = spark.range(100).selectExpr(
+        "'clicks' as topic", "0 as partition", "id as offset", "7L as user_id", "id as item_id",
+        "timestamp_seconds(id div 3) as happened_at", "timestamp_seconds(id div 3) as ts",
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as within a stream
+    try:
+        rows = events.history_pairs(log, log).select("offset", "h_offset", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted((r.offset, r.h_offset) for r in rows) == [(e, f) for e in range(100) for f in range(e + 1)]
+    assert len({r.task for r in rows}) > 1
+
+
+def test_a_filter_on_checked_events_does_not_repeat_the_parser(spark):
+    log = spark.range(3).selectExpr(
+        "'clicks' as topic", "0 as partition", "id as offset", "concat('{', id) as value", "timestamp_seconds(id) as ts"
+    )
+    plan = events.accepted(events.validate(log))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line.lower() for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line or "json" in line for line in filters)
