@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -34,6 +35,10 @@ NEIGHBOURS = 20
 # grid sizing: at most this many queries per bucket and codes per block
 QUERIES_PER_BUCKET = 20_000
 INDEX_PER_BLOCK = 200_000
+# vectors take sixteen times the room of codes
+VECTORS_PER_BLOCK = 100_000
+# scores that a task holds at once, and the share of them that bounds the best
+SCORES_AT_ONCE, BOUND_STRIDE = 4_000_000, 16
 # below this many queries per bucket, extra buckets only add overhead
 MIN_QUERIES_PER_BUCKET = 64
 
@@ -78,13 +83,13 @@ def signatures(emb: DataFrame, dim: int = 128, bits: int = CODE_BITS, seed: int
     return rows.select(F.col(id_col).alias("id"), encode(F.col(vector_col)).alias("sig"))
 
 
-def _grid(queries: DataFrame, index: DataFrame) -> tuple[int, int]:
+def _grid(queries: DataFrame, index: DataFrame, per_block: int) -> tuple[int, int]:
     """Grid size from the two row counts; inputs should be materialized."""
     nq = queries.count()
     ni = index.count()
     parallel = queries.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(nq / QUERIES_PER_BUCKET), min(2 * parallel, math.ceil(nq / MIN_QUERIES_PER_BUCKET)), 1)
-    blocks = max(1, math.ceil(ni / INDEX_PER_BLOCK))
+    blocks = max(1, math.ceil(ni / per_block))
     return buckets, blocks
 
 
@@ -97,57 +102,74 @@ def _spread(queries: DataFrame, index: DataFrame, buckets: int, blocks: int):
     return q.groupBy("_qb", "_ib"), i.groupBy("_qb", "_ib")
 
 
-def _merge(cells: DataFrame, blocks: int, k: int, ascending: bool) -> DataFrame:
+def _merge(cells: DataFrame, blocks: int, k: int) -> DataFrame:
     if blocks == 1:
         return cells
-    order = F.col("score").asc() if ascending else F.col("score").desc()
-    w = Window.partitionBy("qid").orderBy(order, F.col("nid").asc())
+    w = Window.partitionBy("qid").orderBy("score", "nid")
     ranked = cells.withColumn("pos", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("pos") <= k)
 
 
-def _words64(sigs) -> np.ndarray:
-    words = np.stack([np.asarray(s, dtype=np.int64) for s in sigs]).astype(np.uint64)
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _words64(sigs: pa.ChunkedArray) -> np.ndarray:
+    words = _matrix(sigs).astype(np.uint64)
     return words[:, 0::2] | (words[:, 1::2] << np.uint64(32))
 
 
-def _hamming_cell(k: int):
-    def run(q: pd.DataFrame, idx: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or idx.empty:
-            return pd.DataFrame({"qid": [], "pos": [], "nid": [], "score": []})
-        idx = idx.sort_values("nid", kind="stable")
-        ids = idx["nid"].to_numpy(np.int64)
-        codes = _words64(idx["n_sig"])
-        qcodes = _words64(q["q_sig"])
-        n = len(ids)
-        take = min(k, n)
-        chunk = max(1, 4_000_000 // (n * codes.shape[1]))
-        out_q, out_pos, out_id, out_d = [], [], [], []
-        qids = q["qid"].to_numpy(np.int64)
-        for start in range(0, len(qids), chunk):
-            block = qcodes[start:start + chunk]
-            dist = np.bitwise_count(block[:, None, :] ^ codes[None, :, :]).sum(axis=2, dtype=np.int64)
-            key = dist * n + np.arange(n, dtype=np.int64)
-            if take < n:
-                part = np.argpartition(key, take - 1, axis=1)[:, :take]
-                key_part = np.take_along_axis(key, part, axis=1)
-                order = np.argsort(key_part, axis=1)
-                best = np.take_along_axis(part, order, axis=1)
-            else:
-                best = np.argsort(key, axis=1)
-            rows = len(block)
-            out_q.append(np.repeat(qids[start:start + chunk], take))
-            out_pos.append(np.tile(np.arange(1, take + 1, dtype=np.int32), rows))
-            out_id.append(ids[best].ravel())
-            out_d.append(np.take_along_axis(dist, best, axis=1).ravel())
-        return pd.DataFrame({
-            "qid": np.concatenate(out_q), "pos": np.concatenate(out_pos),
-            "nid": np.concatenate(out_id), "score": np.concatenate(out_d).astype(np.int32),
-        })
+def _best(scores: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and column of each row's ``take`` smallest scores, ties by column.
+
+    The ``take``-th smallest of a part of the row is never below that of the
+    whole row, so only scores up to it need sorting.
+    """
+    part = scores[:, ::BOUND_STRIDE] if scores.shape[1] >= BOUND_STRIDE * take else scores
+    bound = np.partition(part, take - 1, axis=1)[:, take - 1:take]
+    row, col = np.nonzero(scores <= bound)
+    order = np.lexsort((col, scores[row, col], row))
+    row, col = row[order], col[order]
+    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(scores)))[row]
+    kept = place < take
+    return row[kept], place[kept], col[kept]
+
+
+def _cell(k: int, prepare, score, kind: pa.DataType):
+    """Search one block of the index for one bucket of queries.
+
+    ``prepare`` turns a column into a matrix; ``score`` compares some rows of
+    the queries' matrix with all of the index's, smaller being nearer.
+    """
+    def run(q: pa.Table, idx: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0))]
+        if q.num_rows and idx.num_rows:
+            idx = idx.select(["nid", "n_value"]).sort_by("nid")
+            ids, qids = idx["nid"].to_numpy(), q["qid"].to_numpy()
+            index, asked = prepare(idx["n_value"]), prepare(q["q_value"])
+            rows = max(1, SCORES_AT_ONCE // len(ids))
+            for start in range(0, len(qids), rows):
+                scores = score(asked[start:start + rows], index)
+                row, place, col = _best(scores, min(k, len(ids)))
+                found.append((qids[start + row], (place + 1).astype(np.int32), ids[col], scores[row, col]))
+        qid, pos, nid, value = (np.concatenate(part) for part in zip(*found))
+        return pa.table({"qid": qid, "pos": pos, "nid": nid, "score": pa.array(value).cast(kind)})
 
     return run
 
 
+def _code_columns(sigs: pa.ChunkedArray) -> np.ndarray:
+    return np.asfortranarray(_words64(sigs))
+
+
+def _hamming(asked: np.ndarray, index: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(asked), len(index)), dtype=np.uint16)
+    for word in range(index.shape[1]):
+        total += np.bitwise_count(asked[:, word, None] ^ index[:, word])
+    return total
+
+
 def hamming_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """For each ``qid, sig`` query, the ``k`` nearest ``nid, sig`` codes.
 
@@ -158,53 +180,28 @@ def hamming_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) ->
     # both sides are counted, then read by the search: save them once
     queries = materialize(queries.select("qid", "sig"), "code-queries")
     index = materialize(index.select("nid", "sig"), "code-index")
-    buckets, blocks = _grid(queries, index)
+    buckets, blocks = _grid(queries, index, INDEX_PER_BLOCK)
     qg, ig = _spread(
-        queries.select(F.col("qid").alias("qid"), F.col("sig").alias("q_sig")),
-        index.select(F.col("nid").alias("nid"), F.col("sig").alias("n_sig")),
+        queries.select(F.col("qid").alias("qid"), F.col("sig").alias("q_value")),
+        index.select(F.col("nid").alias("nid"), F.col("sig").alias("n_value")),
         buckets,
         blocks,
     )
-    cells = qg.cogroup(ig).applyInPandas(_hamming_cell(k), "qid long, pos int, nid long, score int")
-    best = _merge(cells, blocks, k, ascending=True)
+    cells = qg.cogroup(ig).applyInArrow(
+        _cell(k, _code_columns, _hamming, pa.int32()), "qid long, pos int, nid long, score int"
+    )
+    best = _merge(cells, blocks, k)
     return best.select("qid", "pos", "nid", F.col("score").alias("distance"))
 
 
-def _cosine_cell(k: int):
-    def run(q: pd.DataFrame, idx: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or idx.empty:
-            return pd.DataFrame({"qid": [], "pos": [], "nid": [], "score": []})
-        idx = idx.sort_values("nid", kind="stable")
-        ids = idx["nid"].to_numpy(np.int64)
-        mat = np.stack([np.asarray(v, dtype=np.float64) for v in idx["n_vec"]])
-        mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-        qmat = np.stack([np.asarray(v, dtype=np.float64) for v in q["q_vec"]])
-        qmat = qmat / np.linalg.norm(qmat, axis=1, keepdims=True)
-        qids = q["qid"].to_numpy(np.int64)
-        n = len(ids)
-        take = min(k, n)
-        chunk = max(1, 4_000_000 // n)
-        out_q, out_pos, out_id, out_s = [], [], [], []
-        for start in range(0, len(qids), chunk):
-            sims = qmat[start:start + chunk] @ mat.T
-            if take < n:
-                kth = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
-            else:
-                kth = sims.min(axis=1)
-            for r in range(len(sims)):
-                cand = np.flatnonzero(sims[r] >= kth[r])
-                order = np.lexsort((ids[cand], -sims[r, cand]))[:take]
-                chosen = cand[order]
-                out_q.append(np.full(len(chosen), qids[start + r], dtype=np.int64))
-                out_pos.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-                out_id.append(ids[chosen])
-                out_s.append(sims[r, chosen])
-        return pd.DataFrame({
-            "qid": np.concatenate(out_q), "pos": np.concatenate(out_pos),
-            "nid": np.concatenate(out_id), "score": np.concatenate(out_s),
-        })
+def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    rows = _matrix(vectors).astype(np.float64)
+    rows /= np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return rows
 
-    return run
+
+def _opposite_cosine(asked: np.ndarray, index: np.ndarray) -> np.ndarray:
+    return -asked @ index.T
 
 
 def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -216,13 +213,15 @@ def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> D
     ship_package(queries.sparkSession)
     queries = materialize(queries.select("qid", "vector"), "vector-queries")
     index = materialize(index.select("nid", "vector"), "vector-index")
-    buckets, blocks = _grid(queries, index)
+    buckets, blocks = _grid(queries, index, VECTORS_PER_BLOCK)
     qg, ig = _spread(
-        queries.select(F.col("qid").alias("qid"), F.col("vector").alias("q_vec")),
-        index.select(F.col("nid").alias("nid"), F.col("vector").alias("n_vec")),
+        queries.select(F.col("qid").alias("qid"), F.col("vector").alias("q_value")),
+        index.select(F.col("nid").alias("nid"), F.col("vector").alias("n_value")),
         buckets,
         blocks,
     )
-    cells = qg.cogroup(ig).applyInPandas(_cosine_cell(k), "qid long, pos int, nid long, score double")
-    best = _merge(cells, blocks, k, ascending=False)
-    return best.select("qid", "pos", "nid", F.col("score").alias("cosine"))
+    cells = qg.cogroup(ig).applyInArrow(
+        _cell(k, _unit_rows, _opposite_cosine, pa.float64()), "qid long, pos int, nid long, score double"
+    )
+    best = _merge(cells, blocks, k)
+    return best.select("qid", "pos", "nid", (F.lit(0.0) - F.col("score")).alias("cosine"))
