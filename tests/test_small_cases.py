@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.html_fields import page_fields
-from marquee.operators import catalog, embeddings, events, features, graph, profile, ratings, recall
+from marquee.operators import catalog, embeddings, events, features, graph, lsh, profile, ratings, recall
 from marquee.operators.embeddings import neighbour_cosines, user_means
 from marquee.plans import graph_jobs
 from marquee.sources import vector_store as vs
@@ -303,3 +303,18 @@ def test_a_filter_on_checked_events_does_not_repeat_the_parser(spark):
     plan = events.accepted(events.validate(log))._jdf.queryExecution().optimizedPlan().toString()
     filters = [line.lower() for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("variant" in line or "json" in line for line in filters)
+
+
+def test_nearest_vectors_are_found_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lsh, "VECTORS_PER_BLOCK", 70)
+    monkeypatch.setattr(lsh, "SCORES_AT_ONCE", 200)
+    vecs = np.random.default_rng(5).integers(-3, 4, size=(300, 8)).astype(np.float32)
+    vecs[:, 0] += 0.5
+    vecs[200:240] = vecs[7]  # copies, so that equal scores are common
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vector array<float>")
+    got = lsh.cosine_top_k(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "nid"), 3).collect()
+    unit = vecs / np.linalg.norm(vecs.astype(float), axis=1, keepdims=True)
+    want = -np.sort(-(unit @ unit.T), axis=1)[:, :3]
+    assert len(got) == 900
+    assert all(r.cosine == pytest.approx(want[r.qid, r.pos - 1], abs=1e-9) for r in got)
+    assert all(r.cosine == pytest.approx(unit[r.qid] @ unit[r.nid], abs=1e-9) for r in got)
