@@ -1,6 +1,7 @@
 """Hand-worked cases on small inputs built here (all values are made up)."""
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -318,3 +319,13 @@ def test_nearest_vectors_are_found_across_small_blocks(spark, monkeypatch):
     assert len(got) == 900
     assert all(r.cosine == pytest.approx(want[r.qid, r.pos - 1], abs=1e-9) for r in got)
     assert all(r.cosine == pytest.approx(unit[r.qid] @ unit[r.nid], abs=1e-9) for r in got)
+
+
+def test_pairs_of_liked_titles_are_not_shuffled(spark, rates):
+    steps = graph.transition_probs(graph.cooccurrence_edges(rates, chunk=1))
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(src#" in plan
+    assert not re.search(r"hashpartitioning\(src#\w+, \w+#", plan)
+    assert {(r.src, r.dst): r.prob for r in steps.collect()} == {
+        (10, 20): 0.75, (10, 30): 0.25, (20, 10): 0.75, (20, 30): 0.25, (30, 10): 0.5, (30, 20): 0.5,
+    }
