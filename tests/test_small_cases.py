@@ -4,6 +4,7 @@ import json
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -329,3 +330,29 @@ def test_pairs_of_liked_titles_are_not_shuffled(spark, rates):
     assert {(r.src, r.dst): r.prob for r in steps.collect()} == {
         (10, 20): 0.75, (10, 30): 0.25, (20, 10): 0.75, (20, 30): 0.25, (30, 10): 0.5, (30, 20): 0.5,
     }
+
+
+def test_runs_hold_all_edges_of_titles_that_span_batches(spark, monkeypatch):
+    monkeypatch.setattr(graph, "RUN_EDGES", 4)
+    monkeypatch.setattr(graph, "PAIRS_AT_ONCE", 30)
+    liked = [(u, i, 9) for u in range(30) for i in range(-5, 25) if (u * i) % 4 < 2] * 2 + [(3, None, 9)]
+    rates = spark.createDataFrame(liked, "user_id long, item_id long, rating int")
+    # as tasks run it: the lists of likes come in many small batches
+    near = graph._liked_lists(rates.where("item_id is not null"), 7, 5).orderBy("src").toArrow()
+    runs = pa.Table.from_batches(graph._run_maker(graph._pairs)(iter(near.to_batches(max_chunksize=3)))).to_pylist()
+    got = [(r["src"], d, w) for r in runs for d, w in zip(r["dsts"], r["weights"])]
+    assert got == sorted(map(tuple, graph.cooccurrence_edges(rates).collect()))
+    assert max(len(r["dsts"]) for r in runs) == 4
+    for src in {r["src"] for r in runs}:
+        mine = [r for r in runs if r["src"] == src]
+        assert [r["lo"] for r in mine] == [0, *(r["hi"] for r in mine[:-1])]
+        assert {r["degree"] for r in mine} == {mine[-1]["hi"]} == {sum(w for s, _, w in got if s == src)}
+
+
+def test_walks_read_no_row_per_edge(spark, rates):
+    """The walks' input has a row per run of edges, so that it stays small."""
+    runs = graph.cooccurrence_runs(rates)
+    assert runs.count() == 3
+    assert sorted(map(tuple, graph.run_transitions(runs).collect())) == sorted(
+        map(tuple, graph.transition_probs(graph.cooccurrence_edges(rates)).collect())
+    )
