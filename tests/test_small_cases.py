@@ -356,3 +356,12 @@ def test_walks_read_no_row_per_edge(spark, rates):
     assert sorted(map(tuple, graph.run_transitions(runs).collect())) == sorted(
         map(tuple, graph.transition_probs(graph.cooccurrence_edges(rates)).collect())
     )
+
+
+def test_visit_shares_start_from_saved_edges(spark, tmp_path):
+    rows = spark.createDataFrame(RATINGS, RATING_SCHEMA)
+    rows.write.parquet(str(tmp_path / "ratings.parquet"))
+    shares = graph_jobs.walk_visit_frequency(spark, str(tmp_path))
+    # the pairs of liked titles are formed once, not again for the entrance probabilities
+    assert not any("ratings.parquet" in path for path in shares.inputFiles())
+    assert {r.item_id: r.prob for r in shares.collect()} == {10: 0.4, 20: 0.4, 30: 0.2}
