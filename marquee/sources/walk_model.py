@@ -1,9 +1,9 @@
 """Saved walk model: transition and entrance tables plus what they were built from.
 
-A model lives in a version folder holding ``transitions/``, ``entrances/``
-and ``meta/`` (like threshold and an input fingerprint), with ``meta``
-written last, so a folder without ``meta/_SUCCESS`` is incomplete and never
-read. A rebuild writes a new version; the old one stays readable until then.
+A model lives in a version folder holding ``transitions/`` (a title's edges in
+runs, as walks read them), ``entrances/`` and ``meta/`` (layout, like threshold
+and an input fingerprint), with ``meta`` written last, so a folder without
+``meta/_SUCCESS`` is incomplete and never read. A rebuild writes a new version; the old one stays readable until then.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: changes with the columns of the saved tables; models of another layout are rebuilt
+LAYOUT = 2
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,7 +59,7 @@ def save(transitions: DataFrame, entrances: DataFrame, root: str, threshold: int
     transitions.write.mode("errorifexists").parquet(f"{path}/transitions")
     entrances.write.mode("errorifexists").parquet(f"{path}/entrances")
     meta = spark.createDataFrame(
-        [(threshold, digest[0], digest[1])], "threshold int, n_rows long, digest string"
+        [(threshold, digest[0], digest[1], LAYOUT)], "threshold int, n_rows long, digest string, layout int"
     )
     meta.coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta")
     return path

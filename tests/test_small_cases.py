@@ -365,3 +365,14 @@ def test_visit_shares_start_from_saved_edges(spark, tmp_path):
     # the pairs of liked titles are formed once, not again for the entrance probabilities
     assert not any("ratings.parquet" in path for path in shares.inputFiles())
     assert {r.item_id: r.prob for r in shares.collect()} == {10: 0.4, 20: 0.4, 30: 0.2}
+
+
+def test_training_walks_over_the_saved_model(spark, tmp_path, monkeypatch):
+    read = []
+    walk = graph.walk_runs
+    monkeypatch.setattr(graph, "walk_runs", lambda runs, *rest: read.extend(runs.inputFiles()) or walk(runs, *rest))
+    likes = spark.createDataFrame([(u, i, 9) for u in range(5) for i in (1, 2, 3)], RATING_SCHEMA)
+    store = spark.createDataFrame([], "kind string, id long, vector array<float>")
+    assert graph_jobs.train_store(likes, store, str(tmp_path / "model"), str(tmp_path / "store")).count() == 8
+    # the edges are not written a second time for the walks
+    assert read and all(f"{tmp_path}/model/v=" in path for path in read)
