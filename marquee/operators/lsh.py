@@ -35,8 +35,8 @@ NEIGHBOURS = 20
 # grid sizing: at most this many queries per bucket and codes per block
 QUERIES_PER_BUCKET = 20_000
 INDEX_PER_BLOCK = 200_000
-# vectors take sixteen times the room of codes
-VECTORS_PER_BLOCK = 100_000
+# vectors take sixteen times the room of codes, and as doubles twice that
+VECTORS_PER_BLOCK = 40_000
 # scores that a task holds at once, and the share of them that bounds the best
 SCORES_AT_ONCE, BOUND_STRIDE = 4_000_000, 16
 # below this many queries per bucket, extra buckets only add overhead

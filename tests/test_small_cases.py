@@ -2,6 +2,7 @@
 
 import json
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -376,3 +377,19 @@ def test_training_walks_over_the_saved_model(spark, tmp_path, monkeypatch):
     assert graph_jobs.train_store(likes, store, str(tmp_path / "model"), str(tmp_path / "store")).count() == 8
     # the edges are not written a second time for the walks
     assert read and all(f"{tmp_path}/model/v=" in path for path in read)
+
+
+def test_a_full_block_of_vectors_is_searched_in_little_memory():
+    vecs = np.random.default_rng(1).normal(size=(lsh.VECTORS_PER_BLOCK, 128)).astype(np.float32)
+    lists = pa.ListArray.from_arrays(np.arange(0, vecs.size + 1, 128, dtype=np.int32), vecs.reshape(-1))
+    index = pa.table({"nid": np.arange(len(vecs)), "n_value": lists})
+    asked = pa.table({"qid": np.arange(50), "q_value": lists[:50]})
+    search = lsh._cell(20, lsh._unit_rows, lsh._opposite_cosine, pa.float64())
+    tracemalloc.start()
+    try:
+        found = search(asked, index)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 1000
+    assert peak < 110_000_000
