@@ -9,10 +9,19 @@ hold the pair, so neither vectors nor histories are copied per request.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.recall import LIST_SIZE
+from marquee.session import materialize, ship_package
+
+#: pairs of users and titles that a task scores, and those whose vectors it looks up together
+BLOCK_PAIRS, PAIRS_AT_ONCE = 1_000_000, 10_000
 
 
 def _dot(a: str, b: str) -> Column:
@@ -20,11 +29,31 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(product, F.lit(0.0), lambda total, x: total + x)
 
 
-def _with_length(vectors: DataFrame, key: str, name: str) -> DataFrame:
-    """Vectors that have a direction, with their Euclidean length."""
-    return vectors.select(
-        F.col("id").alias(key), F.col("vector").alias(name), F.sqrt(_dot("vector", "vector")).alias(f"{name}_length")
-    ).where(F.col(f"{name}_length") > 0)
+def _with_direction(vectors: DataFrame) -> DataFrame:
+    return vectors.select("id", "vector").where(_dot("vector", "vector") > 0)
+
+
+def _rows_of(vectors: pa.Table, taste: bool, wanted: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors of users or of titles, the row of each wanted id, and whether there is one."""
+    rows = vectors.filter(pc.equal(vectors["taste"], taste)).sort_by("id")
+    ids, wanted = rows["id"].to_numpy(), wanted.to_numpy()
+    at = np.searchsorted(ids, wanted).clip(max=max(len(ids) - 1, 0))
+    known = ids[at] == wanted if len(ids) else np.zeros(len(wanted), bool)
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(max(len(ids), 1), -1), at, known
+
+
+def _block_scores(vectors: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Cosines of the pairs of some users with titles."""
+    tastes, user, has_taste = _rows_of(vectors, True, pairs["user_id"])
+    contents, item, has_content = _rows_of(vectors, False, pairs["item_id"])
+    known = has_taste & has_content
+    user, item, scores = user[known], item[known], np.zeros(np.count_nonzero(known))
+    for start in range(0, len(scores), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        a, b = tastes[user[part]].astype(np.float64), contents[item[part]].astype(np.float64)
+        product = lambda x, y: np.einsum("ij,ij->i", x, y)
+        scores[part] = product(a, b) / (np.sqrt(product(a, a)) * np.sqrt(product(b, b)))
+    return pairs.select(["user_id", "item_id"]).filter(pa.array(known)).append_column("score", pa.array(scores))
 
 
 def preference_scores(pairs: DataFrame, user_vecs: DataFrame, item_vecs: DataFrame) -> DataFrame:
@@ -32,14 +61,26 @@ def preference_scores(pairs: DataFrame, user_vecs: DataFrame, item_vecs: DataFra
 
     ``pairs`` has ``user_id, item_id``, repeats allowed; the vector tables have
     ``id, vector``. Pairs with a missing or an all-zero vector get no row.
+
+    Users are dealt into blocks, and a task scores all pairs of a block. So a
+    title's vector is sent once to each block that asks for it, not once per pair.
     """
-    return (
-        pairs.select("user_id", "item_id").distinct()
-        .join(_with_length(user_vecs, "user_id", "taste"), "user_id")
-        .join(_with_length(item_vecs, "item_id", "content"), "item_id")
-        .select("user_id", "item_id", (
-            _dot("taste", "content") / (F.col("taste_length") * F.col("content_length"))
-        ).alias("score"))
+    ship_package(pairs.sparkSession)
+    tastes = materialize(_with_direction(user_vecs), "user-tastes")
+    # ids alone are a small table, so that pairs of users without a vector go no further
+    known = materialize(tastes.select(F.col("id").alias("user_id")), "taste-ids")
+    asked = materialize(
+        pairs.select("user_id", "item_id").where("item_id is not null").join(known, "user_id", "left_semi").distinct(), "scored-pairs"
+    )
+    blocks = max(1, math.ceil(asked.count() / BLOCK_PAIRS))
+    block = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int").alias("block")
+    asked = asked.select(block("user_id"), "user_id", "item_id")
+    contents = asked.select("block", F.col("item_id").alias("id")).distinct().join(_with_direction(item_vecs), "id")
+    vectors = tastes.select(block("id"), F.lit(True).alias("taste"), "id", "vector").unionByName(
+        contents.select("block", F.lit(False).alias("taste"), "id", "vector")
+    )
+    return vectors.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+        _block_scores, "user_id long, item_id long, score double"
     )
 
 

@@ -34,6 +34,19 @@ def test_best_matches_come_first_and_the_rest_keep_their_order(spark):
     assert all(r.score is None or -1.000001 < r.score < 1.000001 for r in got)
 
 
+def test_vectors_are_sent_per_block_not_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_PAIRS", 500)
+    vectors = spark.range(1, 61).selectExpr("id", "array(float(id), 1f, float(id % 7)) as vector")
+    pairs = spark.range(3600).selectExpr("id div 60 + 1 as user_id", "id % 60 + 1 as item_id")
+    scores = ranking.preference_scores(pairs.union(pairs), vectors, vectors)
+    got = {(r.user_id, r.item_id): r.score for r in scores.collect()}
+    known = {r.id: r.vector for r in vectors.collect()}
+    assert scores.count() == len(got) == 3600
+    assert all(math.isclose(score, cosine(known[u], known[i]), abs_tol=1e-9) for (u, i), score in got.items())
+    # no join puts a vector beside each pair
+    assert "FlatMapCoGroupsInArrow" in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_later_visits_are_hits(spark):
     listed = spark.sql("""
         SELECT * FROM VALUES
