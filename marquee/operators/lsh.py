@@ -8,8 +8,8 @@ Codes are 256 bits stored as 8 longs of 32 bits.
 Search is exhaustive, as the service's code index is: every query is compared
 with every indexed code. Spark splits the work into a grid of query buckets x
 index blocks (``cogroup``), each cell small enough for one task; numpy scores
-a cell with vectorised popcounts (or dot products for exact cosine) and keeps
-only each query's top k, so no pair is ever emitted as a row. Cells' top-k
+a cell with dot products, of vectors or of codes as +1/-1, and keeps only each
+query's top k, so no pair is ever emitted as a row. Cells' top-k
 lists are merged with a window bounded by (index blocks x k) rows per query.
 """
 
@@ -39,6 +39,8 @@ INDEX_PER_BLOCK = 200_000
 VECTORS_PER_BLOCK = 40_000
 # scores that a task holds at once, and the share of them that bounds the best
 SCORES_AT_ONCE, BOUND_STRIDE = 4_000_000, 16
+# queries and codes whose signs are multiplied at once
+QUERIES_AT_ONCE, CODES_AT_ONCE = 1024, 4096
 # below this many queries per bucket, extra buckets only add overhead
 MIN_QUERIES_PER_BUCKET = 64
 
@@ -136,11 +138,59 @@ def _best(scores: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return row[kept], place[kept], col[kept]
 
 
-def _cell(k: int, prepare, score, kind: pa.DataType):
+def _by_rows(asked: np.ndarray, index: np.ndarray, take: int, score):
+    """Compare some queries at a time with the whole index."""
+    rows = max(1, SCORES_AT_ONCE // len(index))
+    for start in range(0, len(asked), rows):
+        scores = score(asked[start:start + rows], index)
+        row, place, col = _best(scores, take)
+        yield start + row, place, col, scores[row, col]
+
+
+def _merged(found: list[tuple], take: int) -> tuple[np.ndarray, ...]:
+    """Row, place, column and score of each row's ``take`` best finds."""
+    row, col, value = (np.concatenate(part) for part in zip(*found))
+    order = np.lexsort((col, value, row))
+    row, col, value = row[order], col[order], value[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    kept = place < take
+    return row[kept], place[kept], col[kept], value[kept]
+
+
+def _by_parts(asked: np.ndarray, index: np.ndarray, take: int, score):
+    """Compare all codes asked for with one part of the index after another.
+
+    The product of two codes' signs is their bits less twice their distance, so
+    matrix products find all distances. Once a query has ``take`` codes, only
+    nearer ones are looked at, as at equal distance earlier codes stay.
+    """
+    groups = [_signs(asked[start:start + QUERIES_AT_ONCE]) * np.float32(-0.5) for start in range(0, len(asked), QUERIES_AT_ONCE)]
+    found, bounds = [[] for _ in groups], [np.float32(np.inf)] * len(groups)
+    for first in range(0, len(index), CODES_AT_ONCE):
+        part = _signs(index[first:first + CODES_AT_ONCE])
+        for group, queries in enumerate(groups):
+            scores = score(queries, part)
+            if first:
+                row, col = np.divmod(np.flatnonzero(scores < bounds[group]), len(part))
+            else:
+                row, _, col = _best(scores, min(take, len(part)))
+            held = found[group]
+            held.append((row, first + col, scores[row, col]))
+            if not first or sum(len(rows) for rows, _, _ in held) > 2 * take * len(queries):
+                row, _, col, value = _merged(held, take)
+                found[group] = [(row, col, value)]
+                if len(row) == take * len(queries):
+                    bounds[group] = value[take - 1::take, None]
+    for group, held in enumerate(found):
+        row, place, col, value = _merged(held, take)
+        yield group * QUERIES_AT_ONCE + row, place, col, value + index.shape[1] * 32
+
+
+def _cell(k: int, prepare, score, kind: pa.DataType, search=_by_rows):
     """Search one block of the index for one bucket of queries.
 
-    ``prepare`` turns a column into a matrix; ``score`` compares some rows of
-    the queries' matrix with all of the index's, smaller being nearer.
+    ``prepare`` turns a column into a matrix; ``score`` compares rows of the
+    queries' matrix with rows of the index's, smaller being nearer.
     """
     def run(q: pa.Table, idx: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0))]
@@ -148,26 +198,22 @@ def _cell(k: int, prepare, score, kind: pa.DataType):
             idx = idx.select(["nid", "n_value"]).sort_by("nid")
             ids, qids = idx["nid"].to_numpy(), q["qid"].to_numpy()
             index, asked = prepare(idx["n_value"]), prepare(q["q_value"])
-            rows = max(1, SCORES_AT_ONCE // len(ids))
-            for start in range(0, len(qids), rows):
-                scores = score(asked[start:start + rows], index)
-                row, place, col = _best(scores, min(k, len(ids)))
-                found.append((qids[start + row], (place + 1).astype(np.int32), ids[col], scores[row, col]))
+            for row, place, col, value in search(asked, index, min(k, len(ids)), score):
+                found.append((qids[row], (place + 1).astype(np.int32), ids[col], value))
         qid, pos, nid, value = (np.concatenate(part) for part in zip(*found))
         return pa.table({"qid": qid, "pos": pos, "nid": nid, "score": pa.array(value).cast(kind)})
 
     return run
 
 
-def _code_columns(sigs: pa.ChunkedArray) -> np.ndarray:
-    return np.asfortranarray(_words64(sigs))
+def _signs(words: np.ndarray) -> np.ndarray:
+    """The bits of codes as +1/-1."""
+    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=1)
+    return bits.astype(np.float32) * 2 - 1
 
 
-def _hamming(asked: np.ndarray, index: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(asked), len(index)), dtype=np.uint16)
-    for word in range(index.shape[1]):
-        total += np.bitwise_count(asked[:, word, None] ^ index[:, word])
-    return total
+def _products(asked: np.ndarray, index: np.ndarray) -> np.ndarray:
+    return asked @ index.T
 
 
 def hamming_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -188,7 +234,7 @@ def hamming_top_k(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS) ->
         blocks,
     )
     cells = qg.cogroup(ig).applyInArrow(
-        _cell(k, _code_columns, _hamming, pa.int32()), "qid long, pos int, nid long, score int"
+        _cell(k, _words64, _products, pa.int32(), _by_parts), "qid long, pos int, nid long, score int"
     )
     best = _merge(cells, blocks, k)
     return best.select("qid", "pos", "nid", F.col("score").alias("distance"))

@@ -323,6 +323,22 @@ def test_nearest_vectors_are_found_across_small_blocks(spark, monkeypatch):
     assert all(r.cosine == pytest.approx(unit[r.qid] @ unit[r.nid], abs=1e-9) for r in got)
 
 
+def test_nearest_codes_are_found_part_by_part(monkeypatch):
+    monkeypatch.setattr(lsh, "QUERIES_AT_ONCE", 7)
+    monkeypatch.setattr(lsh, "CODES_AT_ONCE", 9)
+    rng = np.random.default_rng(2)
+    codes = rng.integers(0, 2**32, (200, 8))
+    codes[50:90] = codes[3]  # copies, so that equal distances are common
+    ids = rng.permutation(200)
+    index = pa.table({"nid": ids, "n_value": pa.array(codes.tolist())})
+    asked = pa.table({"qid": np.arange(200), "q_value": pa.array(codes.tolist())})
+    for k in (1, 12, 300):
+        got = lsh._cell(k, lsh._words64, lsh._products, pa.int32(), lsh._by_parts)(asked, index).to_pylist()
+        far = np.bitwise_count(codes[:, None] ^ codes[None]).sum(axis=2)
+        want = [(q, p, *pair) for q in range(200) for p, pair in enumerate(sorted(zip(far[q].tolist(), ids.tolist()))[:k], 1)]
+        assert sorted((r["qid"], r["pos"], r["score"], r["nid"]) for r in got) == want
+
+
 def test_pairs_of_liked_titles_are_not_shuffled(spark, rates):
     steps = graph.transition_probs(graph.cooccurrence_edges(rates, chunk=1))
     plan = steps._jdf.queryExecution().executedPlan().toString()
