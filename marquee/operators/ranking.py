@@ -103,22 +103,30 @@ def rank_by_preference(candidates: DataFrame, scores: DataFrame, n: int = LIST_S
     )
 
 
-def hit_rates(listed: DataFrame, visits: DataFrame, groups: list[str]) -> DataFrame:
+def with_opened(candidates: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add ``opened``: whether the user visited the title later than ``requested_at``.
+
+    ``visits`` has ``user_id, item_id, happened_at``; the latest visit per user
+    and title decides.
+    """
+    latest = visits.groupBy("user_id", "item_id").agg(F.max("happened_at").alias("latest"))
+    opened = F.coalesce(F.col("latest") > F.col("requested_at"), F.lit(False))
+    return candidates.join(latest, ["user_id", "item_id"], "left").withColumn("opened", opened).drop("latest")
+
+
+def hit_rates(listed: DataFrame, visits: DataFrame | None, groups: list[str]) -> DataFrame:
     """How often users later open a title they were shown, per list.
 
     ``listed`` has one row per request and title with ``query_id, user_id,
     item_id, requested_at``, the array ``lists`` of the lists that hold the
     title, and the columns ``groups``, which are the same for all rows of a
-    request. ``visits`` has ``user_id, item_id, happened_at``. A request is a
-    hit when any of its titles was visited later than ``requested_at``; the
-    latest visit per user and title decides that. Returns ``list``, the groups,
-    ``n_requests``, ``n_hits`` and ``hit_rate``.
+    request. ``visits`` is as in ``with_opened``, or None when ``listed`` has
+    ``opened`` already. A request is a hit when any of its titles was opened.
+    Returns ``list``, the groups, ``n_requests``, ``n_hits`` and ``hit_rate``.
     """
-    latest = visits.groupBy("user_id", "item_id").agg(F.max("happened_at").alias("latest"))
-    opened = F.coalesce(F.col("latest") > F.col("requested_at"), F.lit(False))
     return (
-        listed.join(latest, ["user_id", "item_id"], "left")
-        .select("query_id", *groups, F.explode("lists").alias("list"), opened.alias("hit"))
+        (listed if visits is None else with_opened(listed, visits))
+        .select("query_id", *groups, F.explode("lists").alias("list"), F.col("opened").alias("hit"))
         .groupBy("query_id", "list", *groups).agg(F.bool_or("hit").alias("hit"))
         .groupBy("list", *groups).agg(F.count("*").alias("n_requests"), F.count_if("hit").alias("n_hits"))
         .withColumn("hit_rate", F.col("n_hits") / F.col("n_requests"))

@@ -230,8 +230,10 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = ranking.preference_scores(found, users, vs.item_vectors(store))
     names = [F.when(F.col(name), name) for _, name in sources]
     names.append(F.when(F.col("place") <= recall.LIST_SIZE, "preference"))
-    listed = ranking.preference_places(found, scores).withColumn("lists", F.array_compact(F.array(*names)))
-    return ranking.hit_rates(listed, stored_events(spark, data_dir), ["has_vector"]).select(
+    # visits and scores are joined by the same key, so the titles move once for both
+    opened = ranking.with_opened(found, stored_events(spark, data_dir)).drop("requested_at")
+    listed = ranking.preference_places(opened, scores).withColumn("lists", F.array_compact(F.array(*names)))
+    return ranking.hit_rates(listed, None, ["has_vector"]).select(
         "list", "has_vector", "n_requests", "n_hits", "hit_rate"
     )
 

@@ -59,3 +59,6 @@ def test_only_later_visits_are_hits(spark):
     got = {(r.list, r.known): (r.n_requests, r.n_hits, r.hit_rate) for r in ranking.hit_rates(listed, visits, ["known"]).collect()}
     # equal times are no hit, and several visits of one request count once
     assert got == {("a", True): (1, 1, 1.0), ("b", True): (2, 1, 0.5), ("a", False): (1, 0, 0.0)}
+    # titles marked beforehand count alike
+    marked = ranking.hit_rates(ranking.with_opened(listed, visits).drop("requested_at"), None, ["known"])
+    assert {(r.list, r.known): (r.n_requests, r.n_hits, r.hit_rate) for r in marked.collect()} == got
